@@ -114,3 +114,38 @@ def add_business_days(d: Column, n: int) -> Column:
 
 def format_date_or_unknown(d: Column, fmt: str = "yyyy-MM-dd") -> Column:
     return F.coalesce(F.date_format(d, fmt), F.lit("Unknown"))
+
+
+# -- the same rules as DuckDB SQL expressions, for reference queries ------------------------------
+
+def strip_ws_sql(x: str) -> str:
+    return rf"regexp_replace(CAST({x} AS VARCHAR), '^\s+|\s+$', '', 'g')"
+
+
+def parse_dates_sql(x: str) -> str:
+    """DuckDB expression reading text ``x`` exactly as ``parse_dates`` does."""
+    t = strip_ws_sql(x)
+    return (
+        "coalesce("
+        rf"CASE WHEN regexp_matches({t}, '^\d{{4}}-\d{{1,2}}-\d{{1,2}}$') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END, "
+        rf"CASE WHEN regexp_matches({t}, '^\d{{4}}/\d{{1,2}}/\d{{1,2}}$') THEN CAST(try_strptime({t}, '%Y/%m/%d') AS DATE) END, "
+        rf"CASE WHEN regexp_matches({t}, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END, "
+        rf"CASE WHEN regexp_matches({t}, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END, "
+        rf"CASE WHEN regexp_matches({t}, '^\d{{4}}-\d{{1,2}}-\d{{1,2}} \d{{1,2}}:\d{{1,2}}:\d{{1,2}}$') "
+        rf"THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE) END)"
+    )
+
+
+def date_or_serial_sql(x: str) -> str:
+    t = strip_ws_sql(x)
+    return (
+        rf"CASE WHEN regexp_matches({t}, '^\d+(\.\d*)?$') THEN "
+        rf"CASE WHEN floor(CAST({t} AS DOUBLE)) <= {_MAX_SERIAL} "
+        rf"THEN CAST(DATE '{EXCEL_ORIGIN}' + CAST(floor(CAST({t} AS DOUBLE)) AS INTEGER) AS DATE) END "
+        rf"ELSE {parse_dates_sql(x)} END"
+    )
+
+
+def iso_date_strict_sql(x: str) -> str:
+    return (rf"CASE WHEN regexp_matches({x}, '^\d{{4}}-\d{{2}}-\d{{2}}$') "
+            rf"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END")

@@ -36,3 +36,9 @@ def round_half_even(c: Column, digits: int) -> Column:
 
 def finite(x: float) -> bool:
     return not (math.isnan(x) or math.isinf(x))
+
+
+def coerce_numeric_sql(x: str) -> str:
+    """DuckDB expression reading text ``x`` exactly as ``coerce_numeric`` does."""
+    t = rf"regexp_replace(CAST({x} AS VARCHAR), '^\s+|\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, '{NUMBER_PATTERN}') THEN CAST({t} AS DOUBLE) END"

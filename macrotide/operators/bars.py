@@ -84,3 +84,24 @@ def detect_date_columns(df: DataFrame) -> DataFrame:
             flag = F.lit(False)
         items.append(F.struct(F.lit(f.name).alias("column"), flag.alias("is_date")))
     return agg.select(F.explode(F.array(*items)).alias("s")).select("s.column", "s.is_date")
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+def _melt_part(c: str) -> str:
+    v = f"CAST({c} AS DOUBLE)"
+    return f"SELECT symbol, ts, '{c}' AS metric, CASE WHEN isnan({v}) THEN NULL ELSE {v} END AS value FROM bar_points"
+
+
+MELT_LONG_SQL = "\nUNION ALL\n".join(_melt_part(c) for c in BAR_VALUE_COLUMNS)
+
+_BAR_TABLE_COLUMNS = [("symbol", False), ("ts", False), ("open", True), ("high", True), ("low", True),
+                      ("close", True), ("adj_close", True), ("volume", False), ("run_id", False),
+                      ("fetched_at", False)]
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if fl else ''}) AS nulls, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {c} IS NULL{f' OR isnan({c})' if fl else ''}) / count(*), 2) AS pct "
+    f"FROM bar_points"
+    for c, fl in _BAR_TABLE_COLUMNS
+)

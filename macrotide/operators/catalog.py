@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import iso_date_strict, parse_dates
+from macrotide.functions.dates import parse_dates_sql as _pd_sql
 
 CATALOG_COLUMNS = [
     "symbol",
@@ -226,3 +227,70 @@ def symbol_metadata(cat: DataFrame) -> DataFrame:
     return cat.where(F.col("symbol").isNotNull()).select(
         "symbol", "source", "description", F.col("label_y").alias("unit")
     )
+
+
+# -- reference SQL (DuckDB, landed tables as views) stating what the catalog queries return -------
+
+FILTER_SOURCE_SQL = "SELECT * FROM series_catalog WHERE lower(source) = 'fred'"
+
+ROUTE_SOURCES_SQL = """
+SELECT symbol, source, date_series_start,
+       CASE WHEN lower(source) IN ('fred', 'eia', 'yahoo') THEN lower(source) END AS collector
+FROM series_catalog
+WHERE source IS NULL OR lower(source) NOT IN ('bkr', 'finra', 'silverblatt', 'occ', 'usda')
+"""
+
+DEFAULT_START_DATES_SQL = """
+SELECT symbol, source,
+       CASE WHEN date_series_start IS NULL OR date_series_start = '' THEN
+            CASE lower(trim(source)) WHEN 'yahoo' THEN '1990-01-01' WHEN 'finra' THEN '2010-01-01'
+                 WHEN 'baker' THEN '2000-01-01' WHEN 'sp500' THEN '2000-01-01'
+                 WHEN 'usda' THEN '2000-01-01' ELSE '1900-01-01' END
+            ELSE date_series_start END AS date_series_start
+FROM series_catalog
+"""
+
+CATALOG_STATS_SQL = """
+SELECT source, count(*) AS rows, (SELECT count(*) FROM series_catalog) AS total
+FROM series_catalog WHERE source IS NOT NULL GROUP BY source
+"""
+
+VALIDATE_DATE_RANGES_SQL = f"""
+SELECT symbol, source, s AS "start", e AS "end", s <= e AS valid
+FROM (SELECT symbol, source, {_pd_sql('date_series_start')} AS s, {_pd_sql('date_series_end')} AS e
+      FROM series_catalog)
+"""
+
+FORMAT_DATES_SQL = f"""
+SELECT symbol, coalesce(strftime(s, '%Y-%m-%d'), 'Unknown') AS start_text,
+       coalesce(strftime(e, '%Y-%m-%d'), 'Unknown') AS end_text,
+       coalesce(strftime(s, '%Y-%m-%d'), 'Unknown') || ' to ' || coalesce(strftime(e, '%Y-%m-%d'), 'Unknown') AS range_text,
+       strftime(s, '%Y%m%d') AS compact_start
+FROM (SELECT symbol, {_pd_sql('date_series_start')} AS s, {_pd_sql('date_series_end')} AS e FROM series_catalog)
+"""
+
+SYMBOL_METADATA_SQL = """
+SELECT symbol, source, description, label_y AS unit FROM series_catalog WHERE symbol IS NOT NULL
+"""
+
+MONTH_SPINE_SQL = f"""
+WITH r AS (
+  SELECT symbol,
+         date_trunc('month', coalesce({_pd_sql('date_series_start')}, DATE '2008-01-01')) AS a,
+         date_trunc('month', least(coalesce({_pd_sql('date_series_end')}, DATE '2026-12-31'), DATE '2026-12-31')) AS b
+  FROM series_catalog WHERE lower(trim(source)) = 'occ')
+SELECT symbol, CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month
+FROM (SELECT symbol, unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS m FROM r WHERE a <= b)
+"""
+
+DATE_SPINE_SQL = f"""
+WITH r AS (
+  SELECT symbol, source, {_pd_sql('date_series_start')} AS s, {_pd_sql('date_series_end')} AS e
+  FROM series_catalog),
+m AS (
+  SELECT symbol, source, s, e,
+         unnest(generate_series(date_trunc('month', s), date_trunc('month', e), INTERVAL 1 MONTH)) AS ms
+  FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e)
+SELECT symbol, source, CAST(last_day(ms) AS DATE) AS date FROM m
+WHERE last_day(ms) BETWEEN s AND e
+"""

@@ -56,3 +56,27 @@ def new_files(files: DataFrame, t0: str = "2025-06-30 00:00:00", t1: str = "2025
     if name_contains is not None:
         after = after.where(last_segment(F.col("path")).contains(name_contains))
     return after.join(before, "path", "left_anti").select("file_id", "path", "length", "modified_at")
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+_NAME_SQL = "regexp_extract(path, '([^/]*)$', 1)"
+_EXT_SQL = f"lower(regexp_extract({_NAME_SQL}, '(\\.[^.]*)$', 1))"
+
+FILE_INVENTORY_SQL = f"""
+SELECT file_id, path, {_NAME_SQL} AS name, length,
+       round(length / 1048576.0, 2) AS size_mb, modified_at, {_EXT_SQL} AS extension
+FROM landed_files WHERE {_EXT_SQL} IN ('.xlsx', '.xlsm', '.xls')
+"""
+
+EXPIRED_FILES_SQL = """
+SELECT file_id, path, modified_at FROM landed_files
+WHERE epoch_us(TIMESTAMPTZ '2025-07-01 00:00:00+00') - epoch_us(modified_at) > 7 * 86400000000
+"""
+
+NEW_FILES_SQL = f"""
+SELECT file_id, path, length, modified_at FROM landed_files
+WHERE modified_at <= TIMESTAMPTZ '2025-07-31 00:00:00+00'
+  AND NOT ({_NAME_SQL} LIKE '.%' OR {_NAME_SQL} LIKE '%.crdownload' OR {_NAME_SQL} LIKE '%.tmp')
+  AND path NOT IN (SELECT path FROM landed_files WHERE modified_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00')
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import parse_dates
+from macrotide.functions.dates import parse_dates_sql as _pd_sql
 from macrotide.functions.numbers import coerce_numeric
+from macrotide.functions.numbers import coerce_numeric_sql as _cn_sql
 from macrotide.operators.catalog import norm_source
 
 KEY = ["source", "symbol", "metric", "date"]
@@ -164,3 +166,73 @@ def approx_value_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
         .select("source", "symbol", "n",
                 F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
     )
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+CLEAN_POINTS_SQL = f"""
+SELECT lower(trim(source)) AS source, series_id, {_pd_sql('obs_date')} AS date,
+       {_cn_sql('value')} AS value, run_id, fetched_at
+FROM series_points
+"""
+
+UPSERT_OBSERVATIONS_SQL = f"""
+SELECT source, series_id AS symbol, 'value' AS metric, date, value, run_id, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, series_id, date
+                               ORDER BY fetched_at DESC, run_id DESC, value DESC) AS rn
+  FROM ({CLEAN_POINTS_SQL}) WHERE date IS NOT NULL AND value IS NOT NULL)
+WHERE rn = 1
+"""
+
+SOURCE_STATS_SQL = f"""
+SELECT source, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM ({UPSERT_OBSERVATIONS_SQL}) GROUP BY source
+"""
+
+SOURCE_COVERAGE_SQL = f"""
+SELECT source, count(DISTINCT symbol) AS symbols, count(*) AS rows
+FROM ({UPSERT_OBSERVATIONS_SQL}) GROUP BY source ORDER BY source
+"""
+
+SYMBOL_COVERAGE_SQL = f"""
+SELECT symbol, min(date) AS first_date, max(date) AS last_date, count(*) AS rows
+FROM ({UPSERT_OBSERVATIONS_SQL}) GROUP BY symbol
+"""
+
+DATE_BOUNDS_SQL = f"SELECT min(date) AS min_date, max(date) AS max_date FROM ({UPSERT_OBSERVATIONS_SQL})"
+
+PREVIEW_ROWS_SQL = f"""
+SELECT source, symbol, metric, date, value FROM ({UPSERT_OBSERVATIONS_SQL})
+ORDER BY source COLLATE "C", symbol COLLATE "C", metric COLLATE "C", date LIMIT 10
+"""
+
+SERIES_SLICE_SQL = f"""
+SELECT source, symbol, metric, date, value FROM ({UPSERT_OBSERVATIONS_SQL})
+WHERE symbol IN ('TRX10QD') AND date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'
+"""
+
+REVISION_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_POINTS_SQL}) WHERE date IS NOT NULL AND value IS NOT NULL),
+f AS (SELECT source, series_id, date, value AS first_value FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, series_id, date
+                                     ORDER BY fetched_at, run_id, value) AS rn FROM c) WHERE rn = 1),
+l AS (SELECT source, series_id, date, value AS last_value FROM (
+        SELECT *, row_number() OVER (PARTITION BY source, series_id, date
+                                     ORDER BY fetched_at DESC, run_id DESC, value DESC) AS rn FROM c) WHERE rn = 1),
+g AS (SELECT source, series_id, date, count(DISTINCT value) AS "values", count(DISTINCT run_id) AS landings
+      FROM c GROUP BY ALL)
+SELECT g.source, g.series_id, g.date, f.first_value, l.last_value, g."values", g.landings
+FROM g JOIN f USING (source, series_id, date) JOIN l USING (source, series_id, date)
+WHERE g."values" >= 2
+"""
+
+PARSE_DATES_SQL = f"""
+SELECT raw, {_pd_sql('raw')} AS date
+FROM (SELECT DISTINCT obs_date AS raw FROM series_points WHERE obs_date IS NOT NULL)
+"""
+
+COERCE_NUMERIC_SQL = f"""
+SELECT raw, {_cn_sql('raw')} AS value
+FROM (SELECT DISTINCT value AS raw FROM series_points WHERE value IS NOT NULL)
+"""

@@ -119,3 +119,19 @@ def flag_blocked_pages(download: DataFrame, volume: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).select(
         "kind", "page_id", F.col("phrase").isNotNull().alias("blocked"), "phrase"
     )
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+def _phrase_sql(col: str) -> str:
+    whens = " ".join(f"WHEN contains(lower({col}), '{p.replace(chr(39), chr(39) * 2)}') THEN '{p.replace(chr(39), chr(39) * 2)}'"
+                     for p in DENIAL_PHRASES)
+    return f"CASE {whens} END"
+
+
+FLAG_BLOCKED_PAGES_SQL = f"""
+SELECT kind, page_id, phrase IS NOT NULL AS blocked, phrase FROM (
+  SELECT 'download' AS kind, page_id, {_phrase_sql('html')} AS phrase FROM download_pages
+  UNION ALL
+  SELECT 'volume', page_id, {_phrase_sql('html')} FROM volume_pages)
+"""

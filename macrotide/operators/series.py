@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macrotide.functions.dates import iso_date_strict_sql as _iso_sql
 from macrotide.functions.dates import parse_dates, utc_date
 from macrotide.functions.numbers import coerce_numeric, nan_to_null
 from macrotide.operators.catalog import norm_source, requested_symbols
-from macrotide.operators.observations import clean_points, newest_fetch, points_as_candidates
+from macrotide.operators.observations import (
+    UPSERT_OBSERVATIONS_SQL,
+    clean_points,
+    newest_fetch,
+    points_as_candidates,
+)
 from macrotide.session import bounded_broadcast
 
 DEFAULT_AS_OF = "2026-12-31"
@@ -205,3 +211,77 @@ def validate_source(points: DataFrame, bars: DataFrame) -> DataFrame:
         for name, sev in CHECKS
     ])).alias("c")
     return wide.select("source", stack).select("source", "c.*")
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+def _requested_sql(source: str) -> str:
+    return f"""
+SELECT symbol, min(st) AS start FROM (
+  SELECT symbol, {_iso_sql('date_series_start')} AS st FROM series_catalog
+  WHERE lower(trim(source)) = '{source}' AND symbol IS NOT NULL)
+WHERE st IS NOT NULL GROUP BY symbol"""
+
+
+def _narrow_sql(source: str, as_of: str = DEFAULT_AS_OF) -> str:
+    return f"""
+SELECT o.date, o.symbol AS series_id, o.value
+FROM ({UPSERT_OBSERVATIONS_SQL}) o JOIN ({_requested_sql(source)}) r ON o.symbol = r.symbol
+WHERE o.source = '{source}' AND o.date BETWEEN r.start AND DATE '{as_of}'"""
+
+
+ECONOMIC_SERIES_SQL = _narrow_sql("fred")
+ENERGY_SERIES_SQL = _narrow_sql("eia")
+
+OHLCV_BARS_SQL = f"""
+WITH b AS (
+  SELECT b.symbol, CAST(timezone('UTC', b.ts) AS DATE) AS date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         run_id, fetched_at, r.start
+  FROM bar_points b JOIN ({_requested_sql('yahoo')}) r ON b.symbol = r.symbol),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, run_id DESC,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+    volume DESC NULLS LAST, adj_close DESC NULLS LAST) AS rn
+  FROM b
+  WHERE NOT (open IS NULL AND high IS NULL AND low IS NULL AND close IS NULL AND volume IS NULL)
+    AND date BETWEEN start AND DATE '{DEFAULT_AS_OF}')
+SELECT date, symbol, open, high, low, close, volume, adj_close FROM k WHERE rn = 1
+"""
+
+MISSING_SERIES_SQL = f"""
+SELECT 'fred' AS source, symbol FROM ({_requested_sql('fred')})
+WHERE symbol NOT IN (SELECT series_id FROM ({ECONOMIC_SERIES_SQL}))
+UNION ALL
+SELECT 'eia', symbol FROM ({_requested_sql('eia')})
+WHERE symbol NOT IN (SELECT series_id FROM ({ENERGY_SERIES_SQL}))
+UNION ALL
+SELECT 'yahoo', symbol FROM ({_requested_sql('yahoo')})
+WHERE symbol NOT IN (SELECT symbol FROM ({OHLCV_BARS_SQL}))
+"""
+
+COLLECTION_SUMMARY_SQL = f"""
+WITH req AS (
+  SELECT 'fred' AS source, symbol FROM ({_requested_sql('fred')})
+  UNION ALL SELECT 'eia', symbol FROM ({_requested_sql('eia')})
+  UNION ALL SELECT 'yahoo', symbol FROM ({_requested_sql('yahoo')})),
+out AS (
+  SELECT 'fred' AS source, series_id AS symbol, date FROM ({ECONOMIC_SERIES_SQL})
+  UNION ALL SELECT 'eia', series_id, date FROM ({ENERGY_SERIES_SQL})
+  UNION ALL SELECT 'yahoo', symbol, date FROM ({OHLCV_BARS_SQL})),
+s AS (SELECT * FROM (VALUES ('fred'), ('eia'), ('yahoo')) t(source))
+SELECT s.source,
+       (SELECT count(*) FROM req WHERE req.source = s.source) AS requested,
+       (SELECT count(DISTINCT symbol) FROM out WHERE out.source = s.source) AS successful,
+       (SELECT count(*) FROM req WHERE req.source = s.source)
+         - (SELECT count(DISTINCT symbol) FROM out WHERE out.source = s.source) AS failed,
+       (SELECT count(*) FROM out WHERE out.source = s.source) AS rows,
+       (SELECT min(date) FROM out WHERE out.source = s.source) AS first_date,
+       (SELECT max(date) FROM out WHERE out.source = s.source) AS last_date
+FROM s
+"""

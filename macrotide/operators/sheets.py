@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import date_or_serial
+from macrotide.functions.dates import date_or_serial_sql as _dos_sql
 from macrotide.functions.text import clean_column_name, strip_ws
 from macrotide.session import bounded_broadcast
 
@@ -118,3 +119,45 @@ def clean_column_names(cells: DataFrame) -> DataFrame:
         cells.where(F.col("kind") == "string").select(F.col("text").alias("raw")).distinct()
         .select("raw", clean_column_name(F.col("raw")).alias("cleaned"))
     )
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+_TRIM = r"regexp_replace(text, '^\s+|\s+$', '', 'g')"
+
+FIND_YEAR_HEADER_SQL = f"""
+WITH y AS (
+  SELECT file_id, sheet_idx, sheet, row_idx, count(DISTINCT col_idx) AS n, min(col_idx) AS first_col
+  FROM sheet_cells WHERE col_idx > 0 AND regexp_matches({_TRIM}, '^(19|20)\\d{{2}}[A-Z]?$')
+  GROUP BY ALL)
+SELECT file_id, sheet_idx, sheet, row_idx, first_col FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id, sheet_idx, sheet ORDER BY row_idx) AS rn
+  FROM y WHERE n > 3) WHERE rn = 1
+"""
+
+FIND_METRIC_ROW_SQL = f"""
+SELECT file_id, sheet_idx, row_idx, label FROM (
+  SELECT file_id, sheet_idx, row_idx, {_TRIM} AS label,
+         row_number() OVER (PARTITION BY file_id, sheet_idx ORDER BY row_idx) AS rn
+  FROM sheet_cells WHERE col_idx = 0 AND regexp_matches({_TRIM}, '(?i)net\\s+farm\\s+income'))
+WHERE rn = 1
+"""
+
+DATE_OR_SERIAL_SQL = f"""
+SELECT DISTINCT file_id, sheet_idx, row_idx, text, {_dos_sql('text')} AS date
+FROM sheet_cells WHERE col_idx = 0
+"""
+
+CLEAN_COLUMN_NAMES_SQL = f"""
+SELECT raw, replace(regexp_replace(regexp_replace({_TRIM.replace('text', 'raw')}, '[ \\-]', '_', 'g'),
+                                   '[()\\[\\]]', '', 'g'), '%', 'pct') AS cleaned
+FROM (SELECT DISTINCT text AS raw FROM sheet_cells WHERE kind = 'string')
+"""
+
+SHEET_TABLE_SQL = """
+WITH s AS (SELECT * FROM sheet_cells WHERE sheet = 'US Oil & Gas Split'),
+h AS (SELECT file_id, sheet_idx, col_idx, min(text) AS name FROM s WHERE row_idx = 6 GROUP BY ALL)
+SELECT s.file_id, s.row_idx, coalesce(h.name, 'Unnamed: ' || CAST(s.col_idx AS VARCHAR)) AS "column",
+       s.text, s.kind
+FROM s LEFT JOIN h USING (file_id, sheet_idx, col_idx) WHERE s.row_idx > 6
+"""

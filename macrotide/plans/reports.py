@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import date_or_serial, year_month_end
+from macrotide.functions.dates import date_or_serial_sql as _dos_sql
 from macrotide.functions.numbers import coerce_numeric
+from macrotide.functions.numbers import coerce_numeric_sql as _cn_sql
 from macrotide.functions.text import strip_ws
 from macrotide.functions.urls import extension
 from macrotide.operators.sheets import (
@@ -242,3 +244,106 @@ def latest_report_series(cells: DataFrame, files: DataFrame) -> DataFrame:
             F.lit(source).alias("source"), *LONG_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+RIG_COUNTS_SQL = f"""
+WITH s AS (SELECT DISTINCT file_id, sheet_idx, row_idx, col_idx, text FROM sheet_cells
+           WHERE sheet = 'US Oil & Gas Split'),
+h AS (SELECT file_id, sheet_idx, col_idx, text AS name FROM s WHERE row_idx = 6),
+dc AS (SELECT file_id, sheet_idx, min(col_idx) AS date_col FROM h WHERE name = 'Date' GROUP BY ALL),
+d AS (SELECT s.file_id, s.sheet_idx, s.row_idx, {_dos_sql('s.text')} AS date
+      FROM s JOIN dc ON s.file_id = dc.file_id AND s.sheet_idx = dc.sheet_idx AND s.col_idx = dc.date_col
+      WHERE s.row_idx > 6),
+m AS (SELECT h.* FROM h LEFT JOIN dc USING (file_id, sheet_idx)
+      WHERE h.col_idx IS DISTINCT FROM dc.date_col AND h.name <> 'Date' AND h.name NOT LIKE '%\\%%' ESCAPE '\\')
+SELECT b.file_id, d.date, 'BKR_' || m.name AS symbol, 'rig_count' AS metric, {_cn_sql('b.text')} AS value
+FROM s b JOIN m ON b.file_id = m.file_id AND b.sheet_idx = m.sheet_idx AND b.col_idx = m.col_idx
+LEFT JOIN d ON b.file_id = d.file_id AND b.sheet_idx = d.sheet_idx AND b.row_idx = d.row_idx
+WHERE b.row_idx > 6 AND {_cn_sql('b.text')} IS NOT NULL
+"""
+
+MARGIN_STATISTICS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_id FROM landed_files WHERE starts_with(lower(path), 'landing/finra/')),
+s AS (SELECT DISTINCT c.file_id, row_idx, col_idx, text FROM sheet_cells c JOIN f USING (file_id)
+      WHERE sheet_idx = 0),
+ok AS (SELECT file_id FROM s WHERE row_idx = 0 GROUP BY file_id
+       HAVING count(*) = 4 AND count(*) FILTER (WHERE col_idx = 0 AND text = 'Year-Month') = 1),
+b AS (SELECT s.file_id, s.row_idx,
+             last_day(CAST(try_strptime(regexp_replace(s.text, '^\\s+|\\s+$', '', 'g') || '-01', '%Y-%m-%d') AS DATE)) AS date
+      FROM s JOIN ok USING (file_id)
+      WHERE s.row_idx > 0 AND s.col_idx = 0
+        AND regexp_matches(regexp_replace(s.text, '^\\s+|\\s+$', '', 'g'), '^\\d{{4}}-\\d{{2}}$')),
+n AS (SELECT * FROM (VALUES (1, 'FINRA_Margin_Debt'), (2, 'FINRA_Free_Credit_Cash'),
+                            (3, 'FINRA_Free_Credit_Margin')) t(col_idx, symbol))
+SELECT b.file_id, b.date, n.symbol, 'value' AS metric, {_cn_sql('v.text')} AS value
+FROM b JOIN s v ON v.file_id = b.file_id AND v.row_idx = b.row_idx JOIN n ON v.col_idx = n.col_idx
+WHERE b.date IS NOT NULL AND {_cn_sql('v.text')} IS NOT NULL
+"""
+
+_QUARTERLY_NAMES_SQL = ", ".join(f"({i}, '{n}')" for i, n in enumerate(QUARTERLY_COLUMNS) if i > 0)
+
+EARNINGS_QUARTERLY_SQL = f"""
+WITH s AS (SELECT DISTINCT file_id, sheet_idx, row_idx, col_idx, text FROM sheet_cells
+           WHERE sheet = 'QUARTERLY DATA'),
+r AS (SELECT file_id, sheet_idx, row_idx, {_dos_sql('text')} AS date FROM s
+      WHERE col_idx = 0 AND row_idx > 5),
+n AS (SELECT * FROM (VALUES {_QUARTERLY_NAMES_SQL}) t(col_idx, metric))
+SELECT r.file_id, r.date, n.metric, {_cn_sql('v.text')} AS value
+FROM r CROSS JOIN n
+LEFT JOIN s v ON v.file_id = r.file_id AND v.sheet_idx = r.sheet_idx AND v.row_idx = r.row_idx
+             AND v.col_idx = n.col_idx
+WHERE r.date IS NOT NULL
+"""
+
+_ACTUALS_NAMES_SQL = ", ".join(f"({i}, '{n}')" for i, n in enumerate(ACTUALS_COLUMNS) if i > 0)
+
+EARNINGS_ACTUALS_SQL = f"""
+WITH s AS (SELECT DISTINCT file_id, sheet_idx, row_idx, col_idx, text FROM sheet_cells
+           WHERE sheet = 'ESTIMATES&PEs'),
+mk AS (SELECT file_id, sheet_idx, min(row_idx) AS marker FROM s
+       WHERE col_idx = 0 AND text = 'ACTUALS' GROUP BY ALL),
+r AS (SELECT s.file_id, s.sheet_idx, s.row_idx, {_dos_sql('s.text')} AS date
+      FROM s JOIN mk USING (file_id, sheet_idx) WHERE s.col_idx = 0 AND s.row_idx > mk.marker),
+k AS (SELECT * FROM r WHERE date IS NOT NULL),
+u AS (SELECT DISTINCT s.file_id, s.sheet_idx, s.col_idx FROM s JOIN k USING (file_id, sheet_idx, row_idx)),
+p AS (SELECT *, dense_rank() OVER (PARTITION BY file_id, sheet_idx ORDER BY col_idx) - 1 AS pos FROM u),
+n AS (SELECT * FROM (VALUES {_ACTUALS_NAMES_SQL}) t(pos, metric))
+SELECT k.file_id, k.date, n.metric, {_cn_sql('v.text')} AS value
+FROM k JOIN p ON p.file_id = k.file_id AND p.sheet_idx = k.sheet_idx
+JOIN n ON n.pos = p.pos
+LEFT JOIN s v ON v.file_id = k.file_id AND v.sheet_idx = k.sheet_idx AND v.row_idx = k.row_idx
+             AND v.col_idx = p.col_idx
+"""
+
+ANNUAL_INDICATOR_SQL = f"""
+WITH s AS (SELECT DISTINCT file_id, sheet_idx, row_idx, col_idx, text FROM sheet_cells WHERE sheet = 'Sheet1'),
+hy AS (SELECT file_id, sheet_idx, row_idx, count(DISTINCT col_idx) AS n, min(col_idx) AS first_col FROM s
+       WHERE col_idx > 0 AND regexp_matches(regexp_replace(text, '^\\s+|\\s+$', '', 'g'), '^(19|20)\\d{{2}}[A-Z]?$')
+       GROUP BY ALL),
+h AS (SELECT file_id, sheet_idx, row_idx AS hrow, first_col FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_id, sheet_idx ORDER BY row_idx) AS rn FROM hy WHERE n > 3)
+      WHERE rn = 1),
+yc AS (SELECT s.file_id, s.sheet_idx, s.col_idx,
+              CAST(regexp_extract(regexp_replace(s.text, '^\\s+|\\s+$', '', 'g'), '\\b(19\\d{{2}}|20\\d{{2}})[A-Z]?\\b', 1) AS INTEGER) AS year
+       FROM s JOIN h ON s.file_id = h.file_id AND s.sheet_idx = h.sheet_idx AND s.row_idx = h.hrow
+       WHERE s.col_idx >= h.first_col AND NOT contains(lower(s.text), 'change')
+         AND regexp_matches(regexp_replace(s.text, '^\\s+|\\s+$', '', 'g'), '\\b(19\\d{{2}}|20\\d{{2}})[A-Z]?\\b')),
+mr AS (SELECT file_id, sheet_idx, min(row_idx) AS mrow FROM s
+       WHERE col_idx = 0 AND regexp_matches(regexp_replace(text, '^\\s+|\\s+$', '', 'g'), '(?i)net\\s+farm\\s+income')
+       GROUP BY ALL),
+v AS (SELECT s.file_id, s.sheet_idx, s.col_idx, {_cn_sql('s.text')} AS value
+      FROM s JOIN mr ON s.file_id = mr.file_id AND s.sheet_idx = mr.sheet_idx AND s.row_idx = mr.mrow)
+SELECT yc.file_id, make_date(yc.year, 1, 1) AS date, 'USDA_NET_FARM_INCOME' AS symbol, 'value' AS metric, v.value
+FROM yc JOIN v USING (file_id, sheet_idx, col_idx) WHERE v.value IS NOT NULL
+"""
+
+LATEST_FILE_SQL = """
+SELECT publisher, file_id, path, modified_at FROM (
+  SELECT split_part(path, '/', 2) AS publisher, file_id, path, modified_at,
+         row_number() OVER (PARTITION BY split_part(path, '/', 2) ORDER BY modified_at DESC, path COLLATE "C") AS rn
+  FROM landed_files
+  WHERE lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1)) IN ('.xlsx', '.xls'))
+WHERE rn = 1
+"""

@@ -101,3 +101,12 @@ def quarter_ends(pages: DataFrame) -> DataFrame:
     years = pages.select(F.col("report_year").alias("year")).distinct()
     return years.select("year", F.explode(F.array(*[F.lit(q) for q in range(1, 5)])).alias("quarter")) \
         .select("year", "quarter", quarter_end(F.col("year"), F.col("quarter")).alias("date"))
+
+
+# -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
+
+QUARTER_ENDS_SQL = """
+SELECT year, quarter, CAST(last_day(make_date(year, quarter * 3, 1)) AS DATE) AS date
+FROM (SELECT DISTINCT report_year AS year FROM volume_pages)
+CROSS JOIN (VALUES (1), (2), (3), (4)) q(quarter)
+"""

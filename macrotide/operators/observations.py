@@ -16,6 +16,7 @@ from macrotide.functions.dates import parse_dates_sql as _pd_sql
 from macrotide.functions.numbers import coerce_numeric
 from macrotide.functions.numbers import coerce_numeric_sql as _cn_sql
 from macrotide.operators.catalog import norm_source
+from macrotide.session import spread
 
 KEY = ["source", "symbol", "metric", "date"]
 CANONICAL_COLUMNS = ["source", "symbol", "metric", "date", "value", "run_id", "fetched_at"]
@@ -25,18 +26,19 @@ def clean_points(points: DataFrame) -> DataFrame:
     """Landed narrow-series rows with date and value read; unreadable rows dropped.
 
     Columns: source (trimmed, lower-cased), series_id, date, value, run_id, fetched_at.
+    Each row is parsed once into a one-element array that is filtered and inlined, so the
+    parsing is not repeated by a filter pushed below the projection.
     """
-    return (
-        points.select(
-            norm_source(F.col("source")).alias("source"),
-            F.col("series_id"),
-            parse_dates(F.col("obs_date")).alias("date"),
-            coerce_numeric(F.col("value")).alias("value"),
-            F.col("run_id"),
-            F.col("fetched_at"),
-        )
-        .where(F.col("date").isNotNull() & F.col("value").isNotNull())
+    parsed = F.struct(
+        norm_source(F.col("source")).alias("source"),
+        F.col("series_id"),
+        parse_dates(F.col("obs_date")).alias("date"),
+        coerce_numeric(F.col("value")).alias("value"),
+        F.col("run_id"),
+        F.col("fetched_at"),
     )
+    readable = F.filter(F.array(parsed), lambda r: r["date"].isNotNull() & r["value"].isNotNull())
+    return spread(points).select(F.inline(readable))
 
 
 def newest_fetch(candidates: DataFrame) -> DataFrame:

@@ -30,25 +30,33 @@ BAR_COLUMNS = ["date", "symbol", "open", "high", "low", "close", "volume", "adj_
 NARROW_COLUMNS = ["date", "series_id", "value"]
 
 
-def extract_narrow(cat: DataFrame, points: DataFrame, source: str,
+def extract_narrow(cat: DataFrame, points: DataFrame, sources: list[str],
                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Requested series of one narrow collector (fred or eia) from each start to ``as_of``."""
-    req = bounded_broadcast(requested_symbols(cat, source))
-    clean = clean_points(points).where(F.col("source") == source)
+    """Requested series of narrow collectors (fred, eia) from each start to ``as_of``.
+
+    All listed sources share one scan and one parse of the landed rows. Columns: source, date,
+    series_id, value.
+    """
+    req = None
+    for source in sources:
+        r = requested_symbols(cat, source).withColumn("req_source", F.lit(source))
+        req = r if req is None else req.unionByName(r)
+    req = bounded_broadcast(req)
+    clean = clean_points(points).where(F.col("source").isin(sources))
+    on = (clean["source"] == req["req_source"]) & (clean["series_id"] == req["symbol"])
     window = (F.col("date") >= F.col("start")) & (F.col("date") <= F.lit(as_of).cast("date"))
-    picked = clean.join(req, clean["series_id"] == req["symbol"]).where(window) \
-        .select(*clean.columns)
+    picked = clean.join(req, on).where(window).select(*clean.columns)
     return newest_fetch(points_as_candidates(picked)).select(
-        "date", F.col("symbol").alias("series_id"), "value"
+        "source", "date", F.col("symbol").alias("series_id"), "value"
     )
 
 
 def economic_series(cat: DataFrame, points: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return extract_narrow(cat, points, "fred", as_of)
+    return extract_narrow(cat, points, ["fred"], as_of).drop("source")
 
 
 def energy_series(cat: DataFrame, points: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return extract_narrow(cat, points, "eia", as_of)
+    return extract_narrow(cat, points, ["eia"], as_of).drop("source")
 
 
 def ohlcv_bars(cat: DataFrame, bars: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrotide.operators.bars import melt_long
-from macrotide.operators.series import DEFAULT_AS_OF, economic_series, energy_series, ohlcv_bars
+from macrotide.operators.series import DEFAULT_AS_OF, economic_series, energy_series, extract_narrow, ohlcv_bars
 from macrotide.plans.reports import annual_indicator, earnings_combined, margin_statistics, rig_counts
 from macrotide.plans.volumes import clearing_volumes
 
@@ -68,11 +68,16 @@ def conform(source: str, df: DataFrame) -> DataFrame:
 
 
 def combine_sources(landed: Landed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Union (duplicates kept) of every source's normalised rows in the canonical shape."""
-    out = None
+    """Union (duplicates kept) of every source's normalised rows in the canonical shape.
+
+    The narrow collectors (fred, eia) are extracted together from one scan of the landed rows.
+    """
+    narrow = extract_narrow(landed.catalog, landed.points, ["fred", "eia"], as_of).select(
+        "source", F.col("series_id").alias("symbol"), F.lit("value").alias("metric"), "date", "value")
+    out = narrow
     for source, job in source_jobs(landed, as_of).items():
-        part = conform(source, job())
-        out = part if out is None else out.unionByName(part)
+        if source not in ("fred", "eia"):
+            out = out.unionByName(conform(source, job()))
     return out
 
 

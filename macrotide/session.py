@@ -86,6 +86,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has far fewer splits than the cluster has cores.
+
+    Landed tables normally arrive as many files, so at scale this is a no-op; a single large
+    file (one row group) would otherwise put all per-row parsing on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm

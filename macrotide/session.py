@@ -92,6 +92,8 @@ def spread(df: DataFrame) -> DataFrame:
     Landed tables normally arrive as many files, so at scale this is a no-op; a single large
     file (one row group) would otherwise put all per-row parsing on one core.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)

@@ -27,11 +27,16 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog_csv(df: DataFrame, path: str) -> None:
-    """Write catalog rows as CSV with every text field quoted and inner quotes doubled."""
+    """Write catalog rows as CSV with every text field quoted and inner quotes doubled.
+
+    White space at either end of a value is kept (the writer would trim it by default).
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

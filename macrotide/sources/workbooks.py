@@ -29,7 +29,6 @@ _NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 _BUILTIN_DATE_FORMATS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
-_WHOLE = re.compile(r"^(-?\d+)\.0+$")
 _EPOCH_1900 = _dt.datetime(1899, 12, 30)
 _EPOCH_1904 = _dt.datetime(1904, 1, 1)
 
@@ -100,8 +99,9 @@ def _serial_text(v: str, date1904: bool) -> str:
 
 
 def _number_text(v: str) -> str:
-    m = _WHOLE.match(v)
-    return m.group(1) if m else v
+    """A number cell's text exactly as stored (spreadsheet writers store whole numbers without
+    a fraction, so '824' stays '824')."""
+    return v
 
 
 def _cells(zf: zipfile.ZipFile, part: str, strings: list[str], date_styles: set[int],

@@ -49,14 +49,17 @@ def parse_dates(c: Column) -> Column:
     Each format is guarded by an anchored pattern (four-digit years, one- or two-digit fields)
     and parsed strictly, so impossible dates such as 2023-02-30 give NULL.
     """
-    t = strip_ws(c.cast("string"))
-    return F.coalesce(
-        F.when(t.rlike(_YMD_DASH), F.try_to_date(t, "y-M-d")),
-        F.when(t.rlike(_YMD_SLASH), F.try_to_date(t, "y/M/d")),
-        F.when(t.rlike(_XY_SLASH), F.try_to_date(t, "M/d/y")),
-        F.when(t.rlike(_XY_SLASH), F.try_to_date(t, "d/M/y")),
-        F.when(t.rlike(_YMD_HMS), F.to_date(F.try_to_timestamp(t, F.lit("y-M-d H:m:s")))),
-    )
+    def parse(t: Column) -> Column:
+        return F.coalesce(
+            F.when(t.rlike(_YMD_DASH), F.try_to_date(t, "y-M-d")),
+            F.when(t.rlike(_YMD_SLASH), F.try_to_date(t, "y/M/d")),
+            F.when(t.rlike(_XY_SLASH), F.try_to_date(t, "M/d/y")),
+            F.when(t.rlike(_XY_SLASH), F.try_to_date(t, "d/M/y")),
+            F.when(t.rlike(_YMD_HMS), F.to_date(F.try_to_timestamp(t, F.lit("y-M-d H:m:s")))),
+        )
+
+    # the trimmed text is computed once and bound for every format test
+    return F.try_element_at(F.transform(F.array(strip_ws(c.cast("string"))), parse), F.lit(1))
 
 
 def iso_date_strict(c: Column) -> Column:

@@ -67,14 +67,22 @@ def inner_text(fragment: Column) -> Column:
     return strip_ws(decode_entities(F.regexp_replace(fragment, _TAG, "")))
 
 
-def cell_text(fragment: Column) -> Column:
-    """Table cell text; thousands separators are removed when the rest is a number."""
-    t = inner_text(fragment)
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda over the bound value)."""
+    return F.try_element_at(F.transform(F.array(value), body), F.lit(1))
+
+
+def _number_without_commas(t: Column) -> Column:
     bare = F.regexp_replace(t, ",", "")
     is_number = t.contains(",") & bare.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
     return F.when(is_number, bare).otherwise(t)
 
 
+def cell_text(fragment: Column) -> Column:
+    """Table cell text; thousands separators are removed when the rest is a number."""
+    return let(inner_text(fragment), _number_without_commas)
+
+
 def tables(html: Column) -> Column:
     """Array of table bodies in document order, hidden markup ignored."""
     return F.regexp_extract_all(visible_html(html), F.lit(TABLE_PATTERN), 1)
@@ -98,9 +106,13 @@ def _open_tag(anchor: Column) -> Column:
     return F.regexp_extract(anchor, r"(?is)^(<a\b[^>]*>)", 1)
 
 
-def attribute(anchor: Column, name: str) -> Column:
-    """Attribute value of the element's opening tag, entities decoded; NULL when absent."""
-    tag = _open_tag(anchor)
+def open_tag(anchor: Column) -> Column:
+    """The opening ``<a ...>`` tag of an anchor element."""
+    return _open_tag(anchor)
+
+
+def attribute(tag: Column, name: str) -> Column:
+    """Attribute value of an opening tag, entities decoded; NULL when absent."""
     base = r"(?is)\s" + name + r"\s*=\s*"
     dq = F.regexp_extract(tag, base + r'"([^"]*)"', 1)
     sq = F.regexp_extract(tag, base + r"'([^']*)'", 1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrotide.functions.html import anchor_text, anchors, attribute, table_rows, tables
+from macrotide.functions.html import anchor_text, anchors, attribute, open_tag, table_rows, tables
 from macrotide.functions.urls import download_filename, resolve_url
 
 # Phrases of access-denial pages, searched in this order in the lower-cased page.
@@ -48,16 +48,14 @@ def html_table_cells(pages: DataFrame) -> DataFrame:
 
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every anchor of every page in document order with text, href, resolved url and class."""
+    # staged projections: each extracted piece is computed once and then referenced
     a = pages.select("page_id", "url", F.posexplode(anchors(F.col("html"))).alias("anchor_idx", "a"))
-    href = attribute(F.col("a"), "href")
-    return a.select(
-        "page_id",
-        F.col("anchor_idx").cast("int").alias("anchor_idx"),
-        anchor_text(F.col("a")).alias("text"),
-        href.alias("href"),
-        resolve_url(F.col("url"), href).alias("link_url"),
-        attribute(F.col("a"), "class").alias("class"),
-    )
+    a = a.select("page_id", "url", F.col("anchor_idx").cast("int").alias("anchor_idx"),
+                 open_tag(F.col("a")).alias("tag"), anchor_text(F.col("a")).alias("text"))
+    a = a.select("page_id", "url", "anchor_idx", "text", attribute(F.col("tag"), "href").alias("href"),
+                 attribute(F.col("tag"), "class").alias("class"))
+    return a.select("page_id", "anchor_idx", "text", "href",
+                    resolve_url(F.col("url"), F.col("href")).alias("link_url"), "class")
 
 
 def html_links(pages: DataFrame, needle: str = "margin statistics",

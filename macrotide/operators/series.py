@@ -82,16 +82,14 @@ def ohlcv_bars(cat: DataFrame, bars: DataFrame, as_of: str = DEFAULT_AS_OF) -> D
 def missing_series(cat: DataFrame, points: DataFrame, bars: DataFrame,
                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Requested (source, symbol) pairs that returned no row in their collector's output."""
-    parts = []
-    for source, out in (
-        ("fred", economic_series(cat, points, as_of).select(F.col("series_id").alias("symbol"))),
-        ("eia", energy_series(cat, points, as_of).select(F.col("series_id").alias("symbol"))),
-        ("yahoo", ohlcv_bars(cat, bars, as_of).select("symbol")),
-    ):
-        req = requested_symbols(cat, source).select(F.lit(source).alias("source"), "symbol")
-        got = out.distinct()
-        parts.append(req.join(got, "symbol", "left_anti").select("source", "symbol"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    narrow = extract_narrow(cat, points, ["fred", "eia"], as_of).select(
+        "source", F.col("series_id").alias("symbol"))
+    got = narrow.unionByName(ohlcv_bars(cat, bars, as_of).select(F.lit("yahoo").alias("source"), "symbol"))
+    req = None
+    for source in ("fred", "eia", "yahoo"):
+        r = requested_symbols(cat, source).select(F.lit(source).alias("source"), "symbol")
+        req = r if req is None else req.unionByName(r)
+    return req.join(got.distinct(), ["source", "symbol"], "left_anti").select("source", "symbol")
 
 
 def union_series(cat: DataFrame, points: DataFrame, bars: DataFrame,

@@ -3,8 +3,10 @@
 Report sheets are addressed by position, never by arrival order. The one shuffle most layouts
 need groups a sheet's cells into rows keyed by (file_id, sheet_idx, row_idx); a row is bounded
 by the sheet's width, so no group grows with the data. Per-sheet anchors (header row, marker
-row, column lists) are partial aggregates with one row per sheet, joined back by size-checked
-broadcast.
+row, column lists) are partial aggregates with one row per sheet. They are joined back with plain
+equi-joins: adaptive execution measures them after their shuffle and turns the join into a
+broadcast join when they are small, and keeps a sort-merge join when they are not, without
+computing the anchors twice.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from macrotide.functions.dates import date_or_serial
 from macrotide.functions.dates import date_or_serial_sql as _dos_sql
 from macrotide.functions.text import clean_column_name, strip_ws
-from macrotide.session import bounded_broadcast
 
 SHEET_KEY = ["file_id", "sheet_idx"]
 ROW_KEY = ["file_id", "sheet_idx", "row_idx"]
@@ -88,7 +89,7 @@ def sheet_table(cells: DataFrame, sheet: str, skip: int = 0, header: bool = True
         return sc.where(F.col("row_idx") >= skip).select(
             "file_id", "row_idx", F.col("col_idx").cast("string").alias("column"), "text", "kind"
         )
-    head = bounded_broadcast(
+    head = (
         sc.where(F.col("row_idx") == skip)
         .groupBy("file_id", "sheet_idx", "col_idx").agg(F.min("text").alias("column"))
     )

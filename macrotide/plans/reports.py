@@ -1,7 +1,8 @@
 """Normalisers for report workbooks, driven from the decoded cell table.
 
 Each function handles every landed workbook of one layout in a single Spark job and returns
-long rows. Workbooks stand alone: nothing is merged across files.
+long rows. Workbooks stand alone: nothing is merged across files. Per-sheet anchors are joined
+with plain equi-joins that adaptive execution broadcasts when their measured size is small.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from macrotide.operators.sheets import (
     find_year_header,
     sheet_rows,
 )
-from macrotide.session import bounded_broadcast
 
 LONG_COLUMNS = ["file_id", "date", "symbol", "metric", "value"]
 
@@ -80,7 +80,7 @@ def rig_counts(cells: DataFrame) -> DataFrame:
     are measures. Rows with an unreadable value are dropped; rows without a date are kept.
     """
     rows = sheet_rows(cells_of_sheet(cells, RIG_SHEET))
-    head = bounded_broadcast(
+    head = (
         rows.where(F.col("row_idx") == RIG_SKIP).select(*SHEET_KEY, F.col("cells").alias("hdr"))
     )
     body = rows.where(F.col("row_idx") > RIG_SKIP).join(head, SHEET_KEY)
@@ -102,12 +102,12 @@ def rig_counts(cells: DataFrame) -> DataFrame:
 
 def margin_statistics(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Monthly margin workbooks (first sheet) to month-end rows of three named balances."""
-    finra = bounded_broadcast(
+    finra = (
         files.where(F.lower(F.col("path")).startswith("landing/finra/")).select("file_id").distinct()
     )
     rows = sheet_rows(cells.where(F.col("sheet_idx") == 0).join(finra, "file_id", "left_semi"))
     head_ok = (F.size("cells") == 4) & (cell(F.col("cells"), 0) == MARGIN_MONTH_HEADER)
-    valid = bounded_broadcast(
+    valid = (
         rows.where((F.col("row_idx") == 0) & head_ok).select("file_id").distinct()
     )
     body = rows.where(F.col("row_idx") > 0).join(valid, "file_id", "left_semi") \
@@ -139,7 +139,7 @@ def earnings_actuals(cells: DataFrame) -> DataFrame:
     """Actual rows below the 'ACTUALS' marker of the estimates sheet, named by position after
     the workbook's empty columns are removed; nulls kept."""
     rows = sheet_rows(cells_of_sheet(cells, ESTIMATES_SHEET))
-    marker = bounded_broadcast(
+    marker = (
         rows.where(cell(F.col("cells"), 0) == ACTUALS_MARKER)
         .groupBy(*SHEET_KEY).agg(F.min("row_idx").alias("marker"))
     )
@@ -150,7 +150,7 @@ def earnings_actuals(cells: DataFrame) -> DataFrame:
         .where(F.col("date").isNotNull())
     )
     # the workbook's non-empty columns in order; bounded by the sheet width
-    used = bounded_broadcast(
+    used = (
         kept.select(*SHEET_KEY, F.explode(F.map_keys("cells")).alias("col"))
         .groupBy(*SHEET_KEY).agg(F.array_sort(F.collect_set("col")).alias("used"))
     )
@@ -182,7 +182,7 @@ def annual_indicator(cells: DataFrame, sheet: str = FARM_SHEET, pattern: str = F
                      symbol: str = FARM_SYMBOL, exclude_pattern: str | None = None) -> DataFrame:
     """One labelled row of a years-across sheet as an annual series dated 1 January."""
     sc = cells_of_sheet(cells, sheet)
-    header = bounded_broadcast(find_year_header(sc).select(
+    header = (find_year_header(sc).select(
         *SHEET_KEY, F.col("row_idx").alias("hrow"), "first_col"))
     text = strip_ws(F.col("text"))
     year_cols = (
@@ -192,7 +192,7 @@ def annual_indicator(cells: DataFrame, sheet: str = FARM_SHEET, pattern: str = F
         .select(*SHEET_KEY, "col_idx", F.regexp_extract(text, YEAR_TOKEN_PATTERN, 1).cast("int").alias("year"))
         .dropDuplicates(["file_id", "sheet_idx", "col_idx"])
     )
-    metric = bounded_broadcast(find_metric_row(sc, pattern, exclude_pattern).select(
+    metric = (find_metric_row(sc, pattern, exclude_pattern).select(
         *SHEET_KEY, F.col("row_idx").alias("mrow")))
     values = (
         sc.join(metric, SHEET_KEY).where(F.col("row_idx") == F.col("mrow"))
@@ -226,11 +226,15 @@ def latest_file(files: DataFrame) -> DataFrame:
 
 
 def latest_report_series(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Normalise only the newest workbook of each report publisher."""
-    newest = bounded_broadcast(
-        latest_file(files).where(F.col("publisher").isin(list(REPORT_FOLDERS.values())))
-        .select("publisher", "file_id")
-    )
+    """Normalise only the newest workbook of each report publisher.
+
+    The newest file of each publisher is resolved first (one row per publisher folder, a bounded
+    lookup), and its id is pushed into the cell scan as a filter.
+    """
+    newest = {
+        r["publisher"]: r["file_id"]
+        for r in latest_file(files).where(F.col("publisher").isin(list(REPORT_FOLDERS.values()))).collect()
+    }
     jobs = {
         "baker": lambda c: rig_counts(c),
         "finra": lambda c: margin_statistics(c, files),
@@ -239,9 +243,9 @@ def latest_report_series(cells: DataFrame, files: DataFrame) -> DataFrame:
     }
     out = None
     for source, job in jobs.items():
-        ids = newest.where(F.col("publisher") == REPORT_FOLDERS[source]).select("file_id")
-        part = job(cells.join(ids, "file_id", "left_semi")).select(
-            F.lit(source).alias("source"), *LONG_COLUMNS)
+        fid = newest.get(REPORT_FOLDERS[source])
+        picked = cells.where(F.col("file_id") == F.lit(fid).cast("bigint")) if fid is not None else cells.limit(0)
+        part = job(picked).select(F.lit(source).alias("source"), *LONG_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out
 

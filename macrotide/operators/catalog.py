@@ -104,21 +104,29 @@ def prepare_catalog(cat: DataFrame, source: str, default_start: str) -> DataFram
     return rows.select(*cat.columns)
 
 
-def requested_symbols(cat: DataFrame, source: str) -> DataFrame:
-    """Distinct symbols one collector requests, with their earliest valid start date.
+def requested_by(cat: DataFrame, sources: list[str]) -> DataFrame:
+    """Distinct (source, symbol) pairs the listed collectors request, with the earliest valid
+    start date of each.
 
     A start is valid only as exact yyyy-MM-dd text naming a real date; other rows are skipped.
+    One aggregate covers every listed collector.
     """
     start = iso_date_strict(F.col("date_series_start"))
+    src = norm_source(F.col("source"))
     return (
-        cat.where((norm_source(F.col("source")) == source) & F.col("symbol").isNotNull())
-        .select("symbol", start.alias("start"))
+        cat.where(src.isin(sources) & F.col("symbol").isNotNull())
+        .select(src.alias("source"), "symbol", start.alias("start"))
         .where(F.col("start").isNotNull())
-        .groupBy("symbol")
+        .groupBy("source", "symbol")
         .agg(F.min("start").alias("start"))
     )
 
 
+def requested_symbols(cat: DataFrame, source: str) -> DataFrame:
+    """Distinct symbols one collector requests, with their earliest valid start date."""
+    return requested_by(cat, [source]).drop("source")
+
+
 def validate_date_ranges(cat: DataFrame, strict: bool = False) -> DataFrame:
     """Flag rows whose parsed start falls after the parsed end (null when either is unknown)."""
     start = parse_dates(F.col("date_series_start"))

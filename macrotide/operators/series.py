@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from macrotide.functions.dates import iso_date_strict_sql as _iso_sql
 from macrotide.functions.dates import parse_dates, utc_date
 from macrotide.functions.numbers import coerce_numeric, nan_to_null
-from macrotide.operators.catalog import norm_source, requested_symbols
+from macrotide.operators.catalog import norm_source, requested_by, requested_symbols
 from macrotide.operators.observations import (
     UPSERT_OBSERVATIONS_SQL,
     clean_points,
@@ -37,11 +37,7 @@ def extract_narrow(cat: DataFrame, points: DataFrame, sources: list[str],
     All listed sources share one scan and one parse of the landed rows. Columns: source, date,
     series_id, value.
     """
-    req = None
-    for source in sources:
-        r = requested_symbols(cat, source).withColumn("req_source", F.lit(source))
-        req = r if req is None else req.unionByName(r)
-    req = bounded_broadcast(req)
+    req = bounded_broadcast(requested_by(cat, sources).withColumnRenamed("source", "req_source"))
     clean = clean_points(points).where(F.col("source").isin(sources))
     on = (clean["source"] == req["req_source"]) & (clean["series_id"] == req["symbol"])
     window = (F.col("date") >= F.col("start")) & (F.col("date") <= F.lit(as_of).cast("date"))
@@ -84,21 +80,19 @@ def missing_series(cat: DataFrame, points: DataFrame, bars: DataFrame,
     """Requested (source, symbol) pairs that returned no row in their collector's output."""
     narrow = extract_narrow(cat, points, ["fred", "eia"], as_of).select(
         "source", F.col("series_id").alias("symbol"))
-    got = narrow.unionByName(ohlcv_bars(cat, bars, as_of).select(F.lit("yahoo").alias("source"), "symbol"))
-    req = None
-    for source in ("fred", "eia", "yahoo"):
-        r = requested_symbols(cat, source).select(F.lit(source).alias("source"), "symbol")
-        req = r if req is None else req.unionByName(r)
-    return req.join(got.distinct(), ["source", "symbol"], "left_anti").select("source", "symbol")
+    bars_got = ohlcv_bars(cat, bars, as_of).select("symbol")
+    lost_narrow = requested_by(cat, ["fred", "eia"]).join(narrow.distinct(), ["source", "symbol"], "left_anti")
+    lost_bars = requested_symbols(cat, "yahoo").join(bars_got.distinct(), "symbol", "left_anti")
+    return lost_narrow.select("source", "symbol").unionByName(
+        lost_bars.select(F.lit("yahoo").alias("source"), "symbol"))
 
 
 def union_series(cat: DataFrame, points: DataFrame, bars: DataFrame,
                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Narrow series and bars in one table aligned by column name (missing columns null)."""
-    fred = economic_series(cat, points, as_of).withColumn("source", F.lit("fred"))
-    eia = energy_series(cat, points, as_of).withColumn("source", F.lit("eia"))
+    narrow = extract_narrow(cat, points, ["fred", "eia"], as_of)
     yahoo = ohlcv_bars(cat, bars, as_of).withColumn("source", F.lit("yahoo"))
-    out = fred.unionByName(eia).unionByName(yahoo, allowMissingColumns=True)
+    out = narrow.unionByName(yahoo, allowMissingColumns=True)
     return out.select("source", "date", "series_id", "value", "symbol", "open", "high", "low",
                       "close", "volume", "adj_close")
 
@@ -106,13 +100,11 @@ def union_series(cat: DataFrame, points: DataFrame, bars: DataFrame,
 def collection_summary(spark: SparkSession, cat: DataFrame, points: DataFrame, bars: DataFrame,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per symbol collector: requested, successful and failed series, rows and date span."""
+    collectors = ["fred", "eia", "yahoo"]
     outputs = (
-        economic_series(cat, points, as_of).select(F.lit("fred").alias("source"),
-                                                   F.col("series_id").alias("symbol"), "date")
-        .unionByName(energy_series(cat, points, as_of).select(
-            F.lit("eia").alias("source"), F.col("series_id").alias("symbol"), "date"))
-        .unionByName(ohlcv_bars(cat, bars, as_of).select(F.lit("yahoo").alias("source"),
-                                                         "symbol", "date"))
+        extract_narrow(cat, points, ["fred", "eia"], as_of)
+        .select("source", F.col("series_id").alias("symbol"), "date")
+        .unionByName(ohlcv_bars(cat, bars, as_of).select(F.lit("yahoo").alias("source"), "symbol", "date"))
     )
     got = (
         outputs.groupBy("source", "symbol").agg(F.count(F.lit(1)).alias("n"),
@@ -120,13 +112,10 @@ def collection_summary(spark: SparkSession, cat: DataFrame, points: DataFrame, b
         .groupBy("source").agg(F.count(F.lit(1)).alias("successful"), F.sum("n").alias("rows"),
                                F.min("lo").alias("first_date"), F.max("hi").alias("last_date"))
     )
-    requested = None
-    for source in ("fred", "eia", "yahoo"):
-        r = requested_symbols(cat, source).select(F.lit(source).alias("source"))
-        requested = r if requested is None else requested.unionByName(r)
-    req_counts = requested.groupBy("source").agg(F.count(F.lit(1)).alias("requested"))
-    sources = spark.createDataFrame([("fred",), ("eia",), ("yahoo",)], "source string")
-    out = sources.join(req_counts, "source", "left").join(got, "source", "left")
+    req_counts = requested_by(cat, collectors).groupBy("source").agg(F.count(F.lit(1)).alias("requested"))
+    sources = spark.createDataFrame([(s,) for s in collectors], "source string")
+    # both sides hold at most one row per collector, so broadcasting them is bounded
+    out = sources.join(F.broadcast(req_counts), "source", "left").join(F.broadcast(got), "source", "left")
     return out.select(
         "source",
         F.coalesce("requested", F.lit(0)).cast("bigint").alias("requested"),

@@ -9,6 +9,7 @@ shared work folder (``spark.checkpoint.dir``) and return what they wrote, read b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from macrotide.operators import bars as B
 from macrotide.operators import catalog as C
@@ -19,6 +20,7 @@ from macrotide.operators import series as S
 from macrotide.operators import sheets as SH
 from macrotide.plans import collect as CO
 from macrotide.plans import combine as CB
+from macrotide.plans import publish as PB
 from macrotide.plans import reports as R
 from macrotide.plans import sinks as K
 from macrotide.plans import standardise as ST
@@ -82,12 +84,10 @@ def catalog_stats(spark, root):
 
 
 def symbol_metadata(spark, root):
-    return C.symbol_metadata(L.catalog(spark, root))
-
-
-def symbol_metadata_load(spark, root):
+    """The warehouse symbol table appended from the catalog and read back."""
     out = fresh_dir(spark, "warehouse")
-    return K.symbol_table_load(spark, C.symbol_metadata(L.catalog(spark, root)), out)
+    return K.symbol_table_load(spark, C.symbol_metadata(L.catalog(spark, root)), out) \
+        .select("symbol", "source", "description", "unit")
 
 
 # -- observations ----------------------------------------------------------------------------------
@@ -152,16 +152,31 @@ def coerce_numeric(spark, root):
 
 # -- per-collector extraction ----------------------------------------------------------------------
 
+def _narrow_published(spark, root, source):
+    cat, points = L.catalog(spark, root), L.series_points(_utc(spark), root)
+    rows = S.extract_narrow(cat, points, [source], AS_OF).drop("source")
+    snap_root, run = PB.snapshot_root(spark), PB.run_id_now()
+    out = PB.publish(spark, rows, source, run, snap_root)
+    missing = S.requested_symbols(cat, source).join(
+        out.select(F.col("series_id").alias("symbol")).distinct(), "symbol", "left_anti").select("symbol")
+    PB.write_side_table(missing, snap_root, "missing", source, run)
+    return out
+
+
 def economic_series(spark, root):
-    return S.economic_series(L.catalog(spark, root), L.series_points(_utc(spark), root), AS_OF)
+    """fred series from each catalog start to as_of, written as the run's fred snapshot."""
+    return _narrow_published(spark, root, "fred")
 
 
 def energy_series(spark, root):
-    return S.energy_series(L.catalog(spark, root), L.series_points(_utc(spark), root), AS_OF)
+    """eia series from each catalog start to as_of, written as the run's eia snapshot."""
+    return _narrow_published(spark, root, "eia")
 
 
 def ohlcv_bars(spark, root):
-    return S.ohlcv_bars(L.catalog(spark, root), L.bar_points(_utc(spark), root), AS_OF)
+    """Daily yahoo bars from each catalog start to as_of, written as the run's yahoo snapshot."""
+    rows = S.ohlcv_bars(L.catalog(spark, root), L.bar_points(_utc(spark), root), AS_OF)
+    return PB.publish(spark, rows, "yahoo")
 
 
 def missing_series(spark, root):
@@ -237,11 +252,14 @@ def sheet_standardise(spark, root):
 
 
 def rig_counts(spark, root):
-    return R.rig_counts(L.sheet_cells(spark, root))
+    """Rig-count workbooks as long rows, written as the run's baker snapshot."""
+    return PB.publish(spark, R.rig_counts(L.sheet_cells(spark, root)), "baker")
 
 
 def margin_statistics(spark, root):
-    return R.margin_statistics(L.sheet_cells(spark, root), L.landed_files(spark, root))
+    """Margin-statistics workbooks as month-end rows, written as the run's finra snapshot."""
+    rows = R.margin_statistics(L.sheet_cells(spark, root), L.landed_files(spark, root))
+    return PB.publish(spark, rows, "finra")
 
 
 def earnings_quarterly(spark, root):
@@ -253,11 +271,14 @@ def earnings_actuals(spark, root):
 
 
 def earnings_combined(spark, root):
-    return R.earnings_combined(L.sheet_cells(spark, root))
+    """The ten published earnings series, written as the run's sp500 snapshot, newest first."""
+    rows = R.earnings_combined(L.sheet_cells(spark, root), newest_first=False)
+    return PB.publish(spark, rows, "sp500").orderBy(F.col("date").desc())
 
 
 def annual_indicator(spark, root):
-    return R.annual_indicator(L.sheet_cells(spark, root))
+    """Farm income as an annual series, written as the run's usda snapshot."""
+    return PB.publish(spark, R.annual_indicator(L.sheet_cells(spark, root)), "usda")
 
 
 def latest_report_series(spark, root):
@@ -305,7 +326,12 @@ def flag_blocked_pages(spark, root):
 
 
 def clearing_volumes(spark, root):
-    return V.clearing_volumes(L.volume_pages(_utc(spark), root))
+    """Daily clearing volumes, written as the run's occ snapshot and as month CSV files."""
+    vol = V.clearing_volumes(L.volume_pages(_utc(spark), root), with_month=True)
+    snap_root = PB.snapshot_root(spark)
+    out = PB.publish(spark, vol, "occ", PB.run_id_now(), snap_root)
+    K.monthly_csv_write(spark, out, f"{snap_root}/_months/occ")
+    return out.select(*V.VOLUME_COLUMNS)
 
 
 def metric_summary(spark, root):
@@ -346,7 +372,7 @@ def run_summary(spark, root):
 # -- sinks -----------------------------------------------------------------------------------------
 
 def snapshot_write(spark, root):
-    rows = economic_series(spark, root)
+    rows = S.economic_series(L.catalog(spark, root), L.series_points(_utc(spark), root), AS_OF)
     return K.snapshot_write(spark, rows, fresh_dir(spark, "snapshots"), "fred", "r1")
 
 

@@ -52,4 +52,8 @@ def collect_all(spark: SparkSession, landed: Landed, out_root: str, run_id: str,
             combined = combined.unionByName(part)
     else:
         combined = spark.createDataFrame([], "source string, symbol string, metric string, date date, value double")
-    return status_df, run_summary(combined)
+    # the run's status and summary rows are kept beside the snapshots
+    summary_path, status_path = f"{out_root}/_summary/run_id={run_id}", f"{out_root}/_status/run_id={run_id}"
+    run_summary(combined).coalesce(1).write.mode("overwrite").parquet(summary_path)
+    status_df.coalesce(1).write.mode("overwrite").parquet(status_path)
+    return spark.read.parquet(status_path), spark.read.parquet(summary_path)

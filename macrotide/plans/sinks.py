@@ -154,27 +154,23 @@ def warehouse_load(spark: SparkSession, obs: DataFrame, symbols: DataFrame, root
     (date, symbol, source) and symbols by (source, symbol), so files carry tight min/max
     statistics for pruning. Returns the observations table read back.
     """
-    obs_path, sym_path = f"{root}/observations", f"{root}/symbols"
+    obs_path = f"{root}/observations"
     (
         obs.select("date", "symbol", "value", "source", "metric")
         .repartitionByRange("date", "symbol", "source")
         .sortWithinPartitions("date", "symbol", "source")
         .write.mode("append").parquet(obs_path)
     )
-    (
-        symbols.select("source", "symbol", "description", "unit")
-        .repartitionByRange("source", "symbol")
-        .sortWithinPartitions("source", "symbol")
-        .write.mode("append").parquet(sym_path)
-    )
+    symbol_table_load(spark, symbols, root)
     return spark.read.parquet(obs_path)
 
 
 def symbol_table_load(spark: SparkSession, symbols: DataFrame, root: str) -> DataFrame:
-    """Append the symbol metadata table (clustered by source, symbol); return it read back."""
+    """Append the symbol metadata table (source, symbol, description, unit), clustered by
+    (source, symbol); return it read back."""
     path = f"{root}/symbols"
     (
-        symbols.select("symbol", "source", "description", "unit")
+        symbols.select("source", "symbol", "description", "unit")
         .repartitionByRange("source", "symbol")
         .sortWithinPartitions("source", "symbol")
         .write.mode("append").parquet(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,19 +23,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing(c: Column, floating: bool) -> Column:
-    """NULL, or NaN for floating columns."""
-    return (c.isNull() | F.isnan(c)) if floating else c.isNull()
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    return F.bround(c, digits)
-
-
-def finite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))
-
-
 def coerce_numeric_sql(x: str) -> str:
     """DuckDB expression reading text ``x`` exactly as ``coerce_numeric`` does."""
     t = rf"regexp_replace(CAST({x} AS VARCHAR), '^\s+|\s+$', '', 'g')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,21 @@ def file_inventory(files: DataFrame, include_xlsb: bool = False) -> DataFrame:
     )
 
 
+def utc_timestamp(text: str) -> F.Column:
+    """A 'yyyy-MM-dd HH:mm:ss' UTC time as a timestamp literal (pushable into scans)."""
+    moment = _dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=_dt.timezone.utc)
+    return F.lit(moment)
+
+
 def expired_files(files: DataFrame, as_of: str = "2025-07-01 00:00:00", max_age_days: float = 7,
                   extensions: Iterable[str] | None = None) -> DataFrame:
-    """Files whose age at ``as_of`` is strictly over ``max_age_days``. Nothing is deleted."""
-    as_of_us = F.unix_micros(F.to_timestamp(F.lit(as_of)))
-    age = as_of_us - F.unix_micros(F.col("modified_at"))
-    cond = age > F.lit(max_age_days * _MICROS_PER_DAY)
+    """Files whose age at ``as_of`` is strictly over ``max_age_days``. Nothing is deleted.
+
+    The age test is a cutoff on ``modified_at``, so it is pushed into the listing's scan.
+    """
+    moment = _dt.datetime.strptime(as_of, "%Y-%m-%d %H:%M:%S").replace(tzinfo=_dt.timezone.utc)
+    cutoff = moment - _dt.timedelta(microseconds=round(max_age_days * _MICROS_PER_DAY))
+    cond = F.col("modified_at") < F.lit(cutoff)
     if extensions is not None:
         cond = cond & extension(F.col("path")).isin([e.lower() for e in extensions])
     return files.where(cond).select("file_id", "path", "modified_at")
@@ -43,7 +53,7 @@ def is_partial_or_hidden(path) -> F.Column:
 
 def listing_at(files: DataFrame, t: str) -> DataFrame:
     """The landing-zone listing as it stood at time ``t``."""
-    return files.where(F.col("modified_at") <= F.to_timestamp(F.lit(t)))
+    return files.where(F.col("modified_at") <= utc_timestamp(t))
 
 
 def new_files(files: DataFrame, t0: str = "2025-06-30 00:00:00", t1: str = "2025-07-31 00:00:00",

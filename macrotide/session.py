@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,6 +21,15 @@ DEFAULT_CONF = {
 }
 
 
+# Added on clusters: streaming state (the newest fetch per series and date) outgrows memory, so it
+# lives in RocksDB with changelog checkpoints.
+CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def get_spark(master: str | None = None, app_name: str = "macrotide",
               shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a SparkSession with the settings the jobs expect."""
@@ -29,6 +37,8 @@ def get_spark(master: str | None = None, app_name: str = "macrotide",
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and not master.startswith("local"):
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -106,7 +116,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -30,7 +30,7 @@ def test_clean_column_names_collision(spark):
         RS.clean_column_names(df)
 
 
-def test_rename_by_position_checks_arity(spark, wide):
+def test_rename_by_position_arity(spark, wide):
     assert RS.rename_by_position(wide, ["d", "a", "b", "c"]).columns == ["d", "a", "b", "c"]
     with pytest.raises(ValueError):
         RS.rename_by_position(wide, ["d", "a"])

@@ -93,7 +93,9 @@ def symbol_metadata(spark, root):
 # -- observations ----------------------------------------------------------------------------------
 
 def upsert_observations(spark, root):
-    return _obs(spark, root)
+    """Merge every landed narrow-series row into a canonical table and read it back."""
+    table = K.CanonicalTable(spark, fresh_dir(spark, "canonical"))
+    return table.merge(L.series_points(_utc(spark), root))
 
 
 def revision_report(spark, root):

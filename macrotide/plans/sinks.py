@@ -176,3 +176,42 @@ def symbol_table_load(spark: SparkSession, symbols: DataFrame, root: str) -> Dat
         .write.mode("append").parquet(path)
     )
     return spark.read.parquet(path)
+
+
+# -- canonical observations table ------------------------------------------------------------------
+
+class CanonicalTable:
+    """The canonical narrow-series table as published versions ``<root>/version=<n>``.
+
+    A merge reads the current version, applies the newest-fetch rule to it together with the new
+    landed rows, writes the result as the next version and only then records it in the manifest,
+    so readers never see a half-written table and a failed merge leaves the current version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.manifest_path = f"{self.root}/_versions"
+
+    def current_version(self) -> int | None:
+        if not path_exists(self.spark, self.manifest_path):
+            return None
+        return self.spark.read.parquet(self.manifest_path).agg(F.max("version")).first()[0]
+
+    def read(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(f"{self.root}/version={v}")
+
+    def merge(self, points: DataFrame) -> DataFrame:
+        """Merge landed rows; merging rows that are already merged leaves the content unchanged."""
+        from macrotide.operators.observations import CANONICAL_COLUMNS, upsert_observations
+
+        current = self.current_version()
+        existing = self.read()
+        merged = upsert_observations(points, existing)
+        nxt = 0 if current is None else current + 1
+        merged.select(*CANONICAL_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/version={nxt}")
+        entry = self.spark.createDataFrame(
+            [(nxt, _dt.datetime.now(_dt.timezone.utc))], "version long, published_at timestamp")
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return self.read()

@@ -11,8 +11,8 @@ Three facts about two sets that are similar enough drive the join:
 * What survives is compared shingle by shingle.
 
 Only connected groups of documents are asked for, so the members of a cell are first compared with
-its first member alone, and two members with each other only if that leaves them apart. Equal sets
-count once throughout. A group of thousands of copies thus costs thousands of comparisons, not
+its first member alone, then those left apart with a few drawn members, and two members with each
+other only if they are still apart. Equal sets count once throughout. A group of thousands of copies thus costs thousands of comparisons, not
 millions, and no link between different texts is lost.
 """
 
@@ -33,6 +33,8 @@ from macrotide.session import bounded_broadcast
 COORDINATES = 32
 #: Members compared with one first member in a task; more are dealt over several tasks.
 MEMBERS_PER_TASK = 500
+#: Members drawn from a cell for those that its first set left apart.
+DRAWN = 4
 
 _POINTS = ("doc_id long, text_key long, n_shingles long, set_id long, counts array<short>, cells array<long>")
 _PAIR = "a long, b long"
@@ -211,12 +213,34 @@ def _labelled(nodes: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     return nodes.join(known, name, "left").withColumn(f"of_{name}", F.coalesce("of", name)).drop("of")
 
 
-def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a cell that were not compared yet and are in different components."""
+def _strays(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (cell, b, of_b) that are apart from their cell's first set, and all members by cell."""
     told = _labelled(_labelled(met, groups, "a"), groups, "b")
-    stray = told.where("of_a <> of_b").select("cell", F.col("b").alias("s"), F.col("of_b").alias("of_s"))
-    pairs = stray.join(told.select("cell", "b", "of_b"), "cell").where("s <> b and of_s <> of_b")
-    return pairs.select(F.least("s", "b").alias("a"), F.greatest("s", "b").alias("b")).distinct()
+    return told.where("of_a <> of_b").select("cell", F.col("b").alias("s"), F.col("of_b").alias("of_s")), \
+        told.select("cell", "b", "of_b")
+
+
+def _drawn(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each stray with a few members drawn from each of its cells.
+
+    A stray of a large group nearly always has a link to one of them, so this settles most strays
+    at a cost in proportion to their number.
+    """
+    strays, members = _strays(met, groups)
+    drawn = members.groupBy("cell").agg(F.array(*[
+        F.min(F.struct(F.xxhash64("cell", "b", F.lit(k)).alias("h"), "b", "of_b")) for k in range(DRAWN)]).alias("drawn"))
+    pairs = strays.join(drawn, "cell").select("s", "of_s", F.explode("drawn").alias("d")).select("s", "of_s", "d.b", "d.of_b")
+    return _other_groups(pairs)
+
+
+def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of a stray with the members of its cells that it is still apart from."""
+    strays, members = _strays(met, groups)
+    return _other_groups(strays.join(members, "cell"))
+
+
+def _other_groups(pairs: DataFrame) -> DataFrame:
+    return pairs.where("s <> b and of_s <> of_b").select(F.least("s", "b").alias("a"), F.greatest("s", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -256,12 +280,13 @@ def _linked(spark: SparkSession, met: DataFrame, texts: DataFrame, points: DataF
     pairs = written(_within_bound(met.select("a", "b").distinct(), points, percent), "pairs")
     if pairs.isEmpty():
         return None
-    links = written(_verified(pairs, texts, points, size, percent), "links")
-    groups = written(components(links), "groups")
-    rest = written(_within_bound(_apart(met, groups), points, percent), "pairs")
-    if rest.isEmpty():
-        return groups
-    return written(components(links.union(_verified(rest, texts, points, size, percent))), "groups")
+    groups = written(components(_verified(pairs, texts, points, size, percent)), "groups")
+    for rest in (_drawn, _apart):
+        pairs = written(_within_bound(rest(met, groups), points, percent), "pairs")
+        if not pairs.isEmpty():
+            links = _verified(pairs, texts, points, size, percent)
+            groups = written(components(links.union(groups.select("node", "component"))), "groups")
+    return groups
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -19,3 +19,9 @@ def spark():
 def tables():
     """Folder of the smallest tables (TEST_DATA_DIR, required)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def more_tables():
+    """Folder of tables ten times as large."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

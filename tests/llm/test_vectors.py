@@ -35,7 +35,8 @@ def made_up_rows():
 
 
 def recall(got, want):
-    return sum(min(got[i][0], want[i][0]) for i in want) / max(1, sum(n for n, _ in want.values()))
+    links = sum(n for n, _ in want.values())
+    return sum(min(got[i][0], want[i][0]) for i in want) / links if links else 1.0
 
 
 def test_links_of_made_up_vectors(spark, monkeypatch):

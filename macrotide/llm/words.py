@@ -82,18 +82,27 @@ def word_spans(data: np.ndarray, at: np.ndarray, breaks: np.ndarray) -> tuple[np
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _hash_chunk(data: np.ndarray, at: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    first, _ = word_spans(data, at, breaks)
+def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, bytes, where each text starts) for runs of whole texts."""
+    data, at = text_bytes(texts)
+    start = 0
+    while start < len(at) - 1:
+        end = max(start + 1, int(np.searchsorted(at, at[start] + CHUNK_BYTES, "right")) - 1)
+        yield start, data[at[start]: at[end]], at[start: end + 1] - at[start]
+        start = end
+
+
+def hash_words(data: np.ndarray, at: np.ndarray, breaks: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of every word, where each text's words start, end byte of every word) of a run of texts."""
+    first, last = word_spans(data, at, breaks) if len(data) else (np.zeros(0, np.int64),) * 2
     if not len(first):
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64), last
     codes = _CODES[data]
     codes[breaks[data]] = 0
     codes *= _power(_BASE, len(data))
     hashes = np.add.reduceat(codes, first)
     hashes *= _power(_BASE_INVERSE, len(data))[first]
-    return mix(hashes), np.searchsorted(first, at)
+    return mix(hashes), np.searchsorted(first, at), last
 
 
 def word_hashes(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -101,13 +110,9 @@ def word_hashes(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> Iterator[t
 
     The words of text ``start + i`` are ``hashes[offsets[i]:offsets[i + 1]]``.
     """
-    data, at = text_bytes(texts)
-    start = 0
-    while start < len(at) - 1:
-        end = max(start + 1, int(np.searchsorted(at, at[start] + CHUNK_BYTES, "right")) - 1)
-        hashes, offsets = _hash_chunk(data[at[start]: at[end]], at[start: end + 1] - at[start], breaks)
+    for start, data, at in text_runs(texts):
+        hashes, offsets, _ = hash_words(data, at, breaks)
         yield start, hashes, offsets
-        start = end
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

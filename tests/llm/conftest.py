@@ -25,3 +25,9 @@ def tables():
 def more_tables():
     """Folder of tables ten times as large."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def most_tables():
+    """Folder of the largest tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

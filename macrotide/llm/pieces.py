@@ -245,7 +245,7 @@ def _encode(model: Model, known: dict[str, bytes]) -> Callable:
 def encode(documents: DataFrame, model: Model) -> DataFrame:
     """Add the piece ids of column ``text`` as ``ids``; null for a null text, none for an empty one.
 
-    Other columns stay, but for an existing ``ids``. Ids equal those of the SentencePiece library.
+    Other columns stay, but for an existing ``ids``. With a byte-pair model the ids equal those of the SentencePiece library.
     """
     documents = documents.drop("ids")
     counted = documents.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

@@ -7,6 +7,9 @@ Python worker and no shuffle is needed. Nested tables and spanning cells are out
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,17 +23,9 @@ CELL_PATTERN = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
 ANCHOR_PATTERN = r"(?is)<a\b[^>]*>.*?</a\s*>"
 _TAG = r"(?s)<[^>]*>"
 
-# Named character references decoded in text. '&amp;' goes last so '&amp;lt;' stays '&lt;'.
-_NAMED_ENTITIES = [
-    ("&nbsp;", " "),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&#39;", "'"),
-    ("&ndash;", "–"),
-    ("&mdash;", "—"),
-]
+_REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+# Every named character reference, 'eacute' -> 'é'; a map literal once the optimizer has read it.
+_NAMED = json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})
 
 
 def visible_html(html: Column) -> Column:
@@ -38,28 +33,23 @@ def visible_html(html: Column) -> Column:
     return F.regexp_replace(html, _HIDDEN, "")
 
 
-def _decode_numeric(c: Column, pattern: str, radix: int) -> Column:
-    # Each distinct numeric reference is replaced by its character, built from UTF-16 code units
-    # (code points of the Basic Multilingual Plane).
-    codes = F.array_distinct(F.regexp_extract_all(c, F.lit(pattern), 1))
-
-    def step(acc, code):
-        hex4 = F.lpad(F.conv(code, radix, 16), 4, "0")
-        char = F.decode(F.unhex(hex4), "UTF-16BE")
-        token = F.concat(F.lit("&#x" if radix == 16 else "&#"), code, F.lit(";"))
-        return F.replace(acc, token, F.coalesce(char, token))
-
-    return F.aggregate(codes, c, step)
+def _referenced(token: Column) -> Column:
+    """The character of one reference; the token itself if there is none. A non-breaking space is a space."""
+    hexadecimal = token.rlike("^&#[xX]")
+    digits = F.regexp_extract(token, r"^&#[xX]?0*([0-9a-fA-F]{1,7});$", 1)
+    code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).cast("long")
+    valid = token.startswith("&#") & (digits != "") & code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), F.regexp_extract(token, "^&([A-Za-z0-9]+);$", 1))
+    return F.translate(F.coalesce(numeric, named, token), "\u00a0", " ")
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the common named and all numeric (BMP) character references."""
-    out = c
-    for name, char in _NAMED_ENTITIES:
-        out = F.replace(out, F.lit(name), F.lit(char))
-    out = _decode_numeric(out, r"&#([0-9]{1,5});", 10)
-    out = _decode_numeric(out, r"&#[xX]([0-9a-fA-F]{1,4});", 16)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode all named and numeric character references in one pass ('&amp;lt;' reads '&lt;')."""
+    decoded = F.transform(F.regexp_extract_all(c, F.lit(_REFERENCE), F.lit(0)), _referenced)
+    between = F.split(c, _REFERENCE, -1)
+    joined = F.array_join(F.zip_with(between, F.concat(decoded, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(c.contains("&"), joined).otherwise(c)
 
 
 def inner_text(fragment: Column) -> Column:

@@ -16,6 +16,7 @@ from macrotide.operators import catalog as C
 from macrotide.operators import files as FL
 from macrotide.operators import observations as O
 from macrotide.operators import pages as P
+from macrotide.operators import reshape as RS
 from macrotide.operators import series as S
 from macrotide.operators import sheets as SH
 from macrotide.plans import collect as CO
@@ -25,7 +26,7 @@ from macrotide.plans import reports as R
 from macrotide.plans import sinks as K
 from macrotide.plans import standardise as ST
 from macrotide.plans import volumes as V
-from macrotide.session import fresh_dir
+from macrotide.session import fresh_dir, is_folder
 from macrotide.sources import landed as L
 from macrotide.streaming import landing as STR
 
@@ -206,6 +207,14 @@ def melt_long(spark, root):
     return B.melt_long(L.bar_points(_utc(spark), root), ["symbol", "ts"], B.BAR_VALUE_COLUMNS)
 
 
+def standardise_wide(spark, root):
+    """Every measure of every landed bar as a long row with its UTC date, missing values dropped."""
+    ids = ["symbol", "ts", "run_id", "fetched_at"]
+    bars = RS.drop_percent_columns(RS.prefix_columns(L.bar_points(_utc(spark), root), "YAHOO_", exclude=ids))
+    rows = B.melt_long(bars, ids).where("value IS NOT NULL")
+    return rows.select(F.to_date("ts").alias("date"), "symbol", "metric", "value", "run_id", "fetched_at")
+
+
 def null_profile(spark, root):
     return B.null_profile(L.bar_points(spark, root))
 
@@ -275,7 +284,7 @@ def earnings_actuals(spark, root):
 def earnings_combined(spark, root):
     """The ten published earnings series, written as the run's sp500 snapshot, newest first."""
     rows = R.earnings_combined(L.sheet_cells(spark, root), newest_first=False)
-    return PB.publish(spark, rows, "sp500").orderBy(F.col("date").desc())
+    return PB.publish(spark, rows, "sp500").orderBy(F.col("date").desc(), *[c for c in ("file_id", "metric", "symbol") if c in rows.columns])
 
 
 def annual_indicator(spark, root):
@@ -398,8 +407,10 @@ def collect_all_sources(spark, root):
 # -- streams ---------------------------------------------------------------------------------------
 
 def _stream_args(spark, root, table):
+    """Folder, file pattern and schema of a landed table, be it one file or a folder of part files."""
     schema = L.read_table(spark, root, table).schema
-    return root, f"{table}.parquet", schema
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    return (path, "*.parquet", schema) if is_folder(spark, path) else (root, f"{table}.parquet", schema)
 
 
 def ingest_new_files(spark, root):

@@ -26,19 +26,18 @@ def clean_points(points: DataFrame) -> DataFrame:
     """Landed narrow-series rows with date and value read; unreadable rows dropped.
 
     Columns: source (trimmed, lower-cased), series_id, date, value, run_id, fetched_at.
-    Each row is parsed once into a one-element array that is filtered and inlined, so the
-    parsing is not repeated by a filter pushed below the projection.
+    Date and value are parsed once into a one-element array that is filtered and inlined, so the
+    parsing is not repeated by a filter pushed below the projection. The other columns stay plain:
+    a filter on series_id, run_id or fetched_at reaches the scan.
     """
     parsed = F.struct(
-        norm_source(F.col("source")).alias("source"),
-        F.col("series_id"),
         parse_dates(F.col("obs_date")).alias("date"),
         coerce_numeric(F.col("value")).alias("value"),
-        F.col("run_id"),
-        F.col("fetched_at"),
     )
     readable = F.filter(F.array(parsed), lambda r: r["date"].isNotNull() & r["value"].isNotNull())
-    return spread(points).select(F.inline(readable))
+    return spread(points).select(
+        norm_source(F.col("source")).alias("source"), "series_id", "run_id", "fetched_at", F.inline(readable),
+    ).select("source", "series_id", "date", "value", "run_id", "fetched_at")
 
 
 def newest_fetch(candidates: DataFrame) -> DataFrame:

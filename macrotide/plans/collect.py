@@ -44,7 +44,7 @@ def collect_all(spark: SparkSession, landed: Landed, out_root: str, run_id: str,
             else:
                 status.append((source, "empty", 0, None, None, None))
         except Exception as exc:  # isolate the failure; the run goes on
-            status.append((source, "failed", 0, None, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            status.append((source, "failed", 0, None, None, f"{type(exc).__name__}: {exc}"))
     status_df = spark.createDataFrame(status, STATUS_SCHEMA)
     if written:
         combined = written[0]

@@ -7,6 +7,7 @@ shared, long-lived folder), otherwise a fresh folder under the session's work fo
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,8 @@ def snapshot_root(spark: SparkSession) -> str:
 
 
 def run_id_now() -> str:
-    """A run id stamped with the UTC time, yyyyMMdd_HHmmss."""
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    """A run id stamped with the UTC time, yyyyMMdd_HHmmss, and a suffix that makes it unique."""
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
 def publish(spark: SparkSession, df: DataFrame, source: str, run_id: str | None = None,

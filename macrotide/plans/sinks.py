@@ -1,14 +1,14 @@
 """Sinks: run snapshots with a published 'latest', monthly CSV files and warehouse tables.
 
-Plain Parquet has no transactions, so publishing is explicit: a run is written to its own
-partition folder first, and only after that write has committed is a row appended to the
-store's manifest. "Latest" is resolved from the manifest, never from the folder listing, so a
+Plain Parquet has no transactions, so publishing is explicit: every attempt to write a run goes to
+a new folder, and only after that write has committed is its path appended to the store's manifest. "Latest" is resolved from the manifest, never from the folder listing, so a
 write that fails midway is never read as latest.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from macrotide.session import path_exists
 
 # Name under which the combined observations table is stored (it keeps its own source column).
 COMBINED = "combined"
-MANIFEST_SCHEMA = "source string, run_id string, rows long, published_at timestamp"
+MANIFEST_SCHEMA = "source string, run_id string, rows long, published_at timestamp, path string"
 
 
 def _remove_own_dir(spark: SparkSession, path: str) -> None:
@@ -29,36 +29,39 @@ def _remove_own_dir(spark: SparkSession, path: str) -> None:
 
 
 class SnapshotStore:
-    """Snapshots laid out as ``<root>/source=<source>/run_id=<run_id>/`` (Snappy Parquet)."""
+    """Snapshots laid out as ``<root>/source=<source>/run_id=<run_id>/attempt=<id>/`` (Snappy Parquet)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
 
-    def run_path(self, source: str, run_id: str) -> str:
-        return f"{self.root}/source={source}/run_id={run_id}"
+    def run_path(self, source: str, run_id: str) -> str | None:
+        """Folder of the last published attempt of a run; None if the run was never published."""
+        row = (
+            self.manifest().where((F.col("source") == source) & (F.col("run_id") == run_id))
+            .agg(F.max_by("path", "published_at").alias("p")).first()
+        )
+        return row["p"] if row else None
 
     def write(self, df: DataFrame, source: str, run_id: str) -> int:
         """Write one run of a source and publish it as latest. Returns the rows written.
 
-        Rewriting a run replaces only that run's folder. Empty input leaves nothing behind and
-        does not change latest.
+        Writing a published run again puts the new rows in its place once they are complete. A
+        failed write and empty input change nothing: what was published stays readable.
         """
-        path = self.run_path(source, run_id)
-        existed = path_exists(self.spark, path)
-        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+        path = f"{self.root}/source={source}/run_id={run_id}/attempt={uuid.uuid4().hex}"
+        df.write.option("compression", "snappy").parquet(path)
         rows = self.spark.read.parquet(path).count()
         if rows == 0:
-            if not existed:
-                _remove_own_dir(self.spark, path)
+            _remove_own_dir(self.spark, path)
             return 0
-        self._publish(source, run_id, rows)
+        self._publish(source, run_id, rows, path)
         return rows
 
-    def _publish(self, source: str, run_id: str, rows: int) -> None:
+    def _publish(self, source: str, run_id: str, rows: int, path: str) -> None:
         entry = self.spark.createDataFrame(
-            [(source, run_id, rows, _dt.datetime.now(_dt.timezone.utc))], MANIFEST_SCHEMA
+            [(source, run_id, rows, _dt.datetime.now(_dt.timezone.utc), path)], MANIFEST_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
@@ -81,7 +84,10 @@ class SnapshotStore:
         run = run_id if run_id is not None else self.latest_run(source)
         if run is None:
             raise ValueError(f"no published snapshot for source {source!r}")
-        df = self.spark.read.parquet(self.run_path(source, run))
+        path = self.run_path(source, run)
+        if path is None:
+            raise ValueError(f"run {run!r} of source {source!r} was never published")
+        df = self.spark.read.parquet(path)
         if add_source:
             df = df.withColumn("source", F.lit(source))
         return df.withColumn("run_id", F.lit(run))

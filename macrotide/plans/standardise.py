@@ -4,13 +4,13 @@ The sheet's header row names the columns. Names are cleaned ('% Oil' -> 'pct_Oil
 whose header holds '%' are dropped first (so derived share columns never survive), the date
 column (a header naming a date, time, year or month) is read per cell as a serial number or date
 text, and the remaining columns are read as numbers and prefixed. Rows are pivoted to one column
-per measure; the distinct header names, bounded by the sheet width, are the only values fetched
-to the driver.
+per measure; the distinct header names, at most as many as a sheet has columns, are the only values
+fetched to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.functions.dates import date_or_serial
@@ -18,6 +18,7 @@ from macrotide.functions.numbers import coerce_numeric
 from macrotide.functions.text import clean_column_name
 from macrotide.operators.sheets import sheet_table
 
+SHEET_COLUMNS = 16_384
 DATE_NAME_HINTS = ("date", "time", "year", "month")
 
 
@@ -30,19 +31,31 @@ def _is_date_name(name) -> F.Column:
 
 
 def sheet_standardise(cells: DataFrame, sheet: str, skip: int, prefix: str) -> DataFrame:
-    """Wide table: file_id, row_idx, date, then one DOUBLE column per prefixed measure."""
+    """Wide table: file_id, row_idx, date, then one DOUBLE column per prefixed measure.
+
+    ``date`` is the row's first date. If the sheets have several date columns, each also has a
+    column of its own. Headers of a sheet that clean to the same name are numbered ('x', 'x_2').
+    """
     t = sheet_table(cells, sheet, skip, True).where(~F.col("column").contains("%"))
-    named = t.withColumn("name", clean_column_name(F.col("column")))
+    same = Window.partitionBy("file_id", "row_idx", "name").orderBy("column", "text")
+    named = t.withColumn("name", clean_column_name(F.col("column"))).withColumn("k", F.row_number().over(same))
+    named = named.withColumn("name", F.when(F.col("k") > 1, F.concat_ws("_", "name", "k")).otherwise(F.col("name")))
     is_date = _is_date_name(F.col("name"))
-    dates = (
-        named.where(is_date)
-        .groupBy("file_id", "row_idx")
-        .agg(F.min(F.struct("name", date_or_serial(F.col("text")).alias("d"))).alias("m"))
-        .select("file_id", "row_idx", F.col("m.d").alias("date"))
-    )
-    measures = named.where(~is_date).withColumn(
-        "name", F.concat(F.lit(prefix), F.col("name"))
-    ).withColumn("value", coerce_numeric(F.col("text")))
-    names = sorted(r[0] for r in measures.select("name").distinct().collect())
-    wide = measures.groupBy("file_id", "row_idx").pivot("name", names).agg(F.first("value"))
-    return dates.join(wide, ["file_id", "row_idx"], "full")
+    dates = named.where(is_date).withColumn("value", date_or_serial(F.col("text")))
+    measures = named.where(~is_date).withColumn("name", F.concat(F.lit(prefix), F.col("name"))) \
+        .withColumn("value", coerce_numeric(F.col("text")))
+    row = ["file_id", "row_idx"]
+    date_names = _names(dates)
+    first = dates.groupBy(*row).agg(F.min_by("value", F.when(F.col("value").isNotNull(), F.col("name"))).alias("date"))
+    if len(date_names) > 1:
+        first = first.join(dates.groupBy(*row).pivot("name", date_names).agg(F.first("value")), row)
+    wide = measures.groupBy(*row).pivot("name", _names(measures)).agg(F.first("value"))
+    return first.join(wide, row, "full")
+
+
+def _names(cells: DataFrame) -> list[str]:
+    """The distinct column names, at most as many as a sheet can have columns."""
+    names = sorted(r[0] for r in cells.select("name").distinct().limit(SHEET_COLUMNS + 1).collect())
+    if len(names) > SHEET_COLUMNS:
+        raise ValueError(f"the sheets have more than {SHEET_COLUMNS} different headers; standardise them layout by layout")
+    return names

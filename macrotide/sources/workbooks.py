@@ -148,7 +148,7 @@ def _file_id(path: str):
 
 
 def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
-    """Every non-blank cell of one workbook, or one error row when it cannot be read."""
+    """Every non-blank cell of one workbook in runs of ``BATCH_ROWS``; an error row where it cannot be read on."""
     fid = _file_id(path)
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
@@ -159,6 +159,9 @@ def decode_workbook(path: str, content: bytes) -> Iterator[dict]:
         for sheet_idx, (name, part) in enumerate(sheets):
             for r, c, text, kind in _cells(zf, part, strings, styles, date1904):
                 rows.append((fid, name, sheet_idx, r, c, text, kind, None))
+                if len(rows) == BATCH_ROWS:
+                    yield {"rows": rows}
+                    rows = []
     except Exception as exc:  # a damaged file becomes an error row
         yield {"rows": [(None, None, None, None, None, None, None, f"{path}: {type(exc).__name__}: {exc}")]}
         return
@@ -170,11 +173,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             for chunk in decode_workbook(path, bytes(content)):
-                rows = chunk["rows"]
-                for i in range(0, len(rows), BATCH_ROWS):
-                    out = pd.DataFrame(rows[i:i + BATCH_ROWS], columns=cols)
-                    yield out.astype({"file_id": "Int64", "sheet_idx": "Int32", "row_idx": "Int32",
-                                      "col_idx": "Int32"})
+                out = pd.DataFrame(chunk["rows"], columns=cols)
+                yield out.astype({"file_id": "Int64", "sheet_idx": "Int32", "row_idx": "Int32", "col_idx": "Int32"})
 
 
 def workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xls[xm]") -> DataFrame:
@@ -186,6 +186,4 @@ def workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xls[xm]") ->
         .load(folder)
         .select("path", "content")
     )
-    # one file per Arrow batch keeps a task's memory to one workbook at a time
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     return files.mapInPandas(_decode_batches, CELL_SCHEMA)

@@ -11,6 +11,7 @@ from macrotide.operators.series import economic_series
 from macrotide.plans import collect as CO
 from macrotide.plans import combine as CB
 from macrotide.plans import sinks as K
+from macrotide.plans.publish import run_id_now
 from macrotide.plans import volumes as V
 from macrotide.sources import landed as L
 from macrotide.sources.catalog_csv import read_catalog_csv, write_catalog_csv
@@ -42,7 +43,23 @@ def test_snapshots_publish_latest_after_write(spark):
     # empty input writes nothing and leaves latest unchanged
     assert store.write(r2.limit(0), "fred", "r3") == 0
     assert store.latest_run("fred") == "r2"
-    assert not os.path.exists(store.run_path("fred", "r3"))
+    assert store.run_path("fred", "r3") is None
+
+
+def test_a_published_run_survives_empty_and_failing_rewrites(spark):
+    store = K.SnapshotStore(spark, tempfile.mkdtemp(prefix="snap-"))
+    rows = spark.range(5).withColumn("source", F.lit("a"))
+    for source in ("fred", K.COMBINED):
+        store.write(rows, source, "r1")
+        assert store.write(rows.limit(0), source, "r1") == 0
+        with pytest.raises(Exception, match="made up"):
+            store.write(rows.withColumn("x", F.raise_error(F.lit("made up")).cast("int")), source, "r1")
+        assert store.read(source, add_source=False).count() == 5
+        assert store.write(rows.limit(3), source, "r1") == 3 and store.read(source, "r1").count() == 3
+
+
+def test_run_ids_of_one_second_differ():
+    assert len({run_id_now() for _ in range(50)}) == 50
 
 
 def test_monthly_csv_rewrite_touches_only_its_months(spark):
@@ -50,7 +67,8 @@ def test_monthly_csv_rewrite_touches_only_its_months(spark):
     vol = V.clearing_volumes(L.volume_pages(spark, ROOT), with_month=True)
     first = K.monthly_csv_write(spark, vol, out)
     first_rows, first_months = multiset(first), first.select("year", "month").distinct().count()
-    before = {p: os.path.getmtime(os.path.join(dp, p)) for dp, _, fs in os.walk(out) for p in fs}
+    times = lambda: {os.path.join(dp, p): os.stat(os.path.join(dp, p)).st_mtime_ns for dp, _, fs in os.walk(out) for p in fs}
+    before = times()
     month = vol.select("report_year", "report_month").first()
     one = vol.where((F.col("report_year") == month[0]) & (F.col("report_month") == month[1]))
     again = K.monthly_csv_write(spark, one, out)
@@ -59,8 +77,9 @@ def test_monthly_csv_rewrite_touches_only_its_months(spark):
     assert len(files) == first_months
     with open(files[0]) as fh:
         assert fh.readline().strip() == "date,symbol,metric,value"
-    untouched = [p for p in before if f"year={month[0]}/month={month[1]}" not in p]
-    assert untouched
+    after = times()
+    others = [p for p in before if p.endswith(".csv") and f"year={month[0]}/month={month[1]}/" not in p]
+    assert len(others) == first_months - 1 and all(after.get(p) == before[p] for p in others)
 
 
 def test_warehouse_appends(spark):

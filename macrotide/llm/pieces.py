@@ -27,7 +27,7 @@ SPACE = "▁"
 #: A word is a line break, or spaces and what follows them.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words whose segmentation every task holds; and the longest that the merge fold's bits can hold.
-FREQUENT_WORDS, LONGEST_FOLDED = 300_000, 60
+FREQUENT_WORDS, LONGEST_FOLDED = 100_000, 60
 UNIGRAM, BYTE_PAIR = 1, 2
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 ENCODED = "ids array<int>"
@@ -191,9 +191,12 @@ def segment_words(words: DataFrame, model: Model) -> DataFrame:
     end = F.col("first") + F.col("n")
     edge = F.struct((-F.col("score")).alias("rank"), "first", "n", "id", "score", (bit(F.col("first")) + bit(end)).alias("ends"),
                     (bit(end) - bit(F.col("first") + 1)).alias("inside"))
-    lattice = found.groupBy("word", "size").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    # Exploding one-element arrays keeps the optimizer from repeating the sort and the fold at each use.
+    once = lambda column: F.explode(F.array(column))
+    lattice = found.groupBy("word", "size").agg(F.collect_list(edge).alias("edges")).select(
+        "word", "size", once(F.array_sort("edges")).alias("edges"))
     fold = _folded_merges if model.kind == BYTE_PAIR else _viterbi
-    path = lattice.select("word", "size", fold(F.col("edges"), F.col("size")).alias("path"))
+    path = lattice.select("word", "size", once(fold(F.col("edges"), F.col("size"))).alias("path"))
     covered = F.aggregate("path", F.lit(0), lambda n, e: n + e.n) == F.col("size")
     ordered = F.array_sort(F.transform("path", lambda e: F.struct(e.first.alias("first"), e.id.alias("id"))))
     return path.where(covered).select("word", F.transform(ordered, lambda e: e.id).alias("ids"))
@@ -250,7 +253,9 @@ def encode(documents: DataFrame, model: Model) -> DataFrame:
     documents = documents.drop("ids")
     counted = documents.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counted.where(F.length("word") <= LONGEST_FOLDED).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    table = segment_words(frequent.select("word").repartition("word"), model).toArrow()
+    # A word is a few bytes but much work, so the number of tasks doesn't go by the data's size.
+    tasks = 8 * documents.sparkSession.sparkContext.defaultParallelism
+    table = segment_words(frequent.select("word").repartition(tasks, "word"), model).toArrow()
     known = {word: np.array(ids, np.int32).tobytes() for word, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)}
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), ENCODED])
     return documents.mapInArrow(_encode(model, known), schema)

@@ -3,17 +3,17 @@
 The shingles of a document are hashed into groups, and the counts of its groups make it a point.
 Three facts about two sets that are similar enough drive the join:
 
-* They differ in few shingles, so with one group more than that number at least one group holds
-  the very same shingles in both. Equal groups ("cells") are found by an equi-join, which replaces
-  a walk over all points of similar size.
+* They differ in few shingles, so whatever order all shingles are put in, the first few of both sets
+  have one in common. With the rarest shingles first, an equi-join on them ("cells") finds every
+  similar pair, and passages that many documents share bring hardly any others together.
 * Their overlap is at most the sum of the smaller count of each group, which discards most other
   pairs before any set is compared.
 * What survives is compared shingle by shingle.
 
 Only connected groups of documents are asked for, so the members of a cell are first compared with
 its first member alone, then those left apart with a few drawn members, and two members with each
-other only if they are still apart. Equal sets count once throughout. A group of thousands of copies thus costs thousands of comparisons, not
-millions, and no link between different texts is lost.
+other only if they are still apart. Equal sets count once throughout. A group of thousands of copies
+thus costs thousands of comparisons, not millions, and no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from macrotide.session import bounded_broadcast
 
 #: Coordinates of a point: groups whose counts bound the overlap of two sets.
 COORDINATES = 32
+#: Size of the table of shingle frequencies; it doesn't grow with the data.
+FREQUENCY_SLOTS = 1 << 18
 #: Members compared with one first member in a task; more are dealt over several tasks.
 MEMBERS_PER_TASK = 500
 #: Members drawn from a cell for those that its first set left apart.
@@ -40,45 +42,52 @@ _POINTS = ("doc_id long, text_key long, n_shingles long, set_id long, counts arr
 _PAIR = "a long, b long"
 
 
-class Cells:
-    """How many groups a set of a given size is cut into, so that similar sets share a whole one.
+def set_hash(members: np.ndarray) -> int:
+    """One number for a whole set of shingle hashes."""
+    return int(mix(mix(members).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0])
 
-    Sizes are banded. In a band whose largest size is b, similar sets differ in at most
-    ``2 b (100 - percent) / (100 + percent)`` shingles; the band has so many groups and a few more,
-    because empty groups are left out. A set is cut for every band that its partners may fall in.
+
+def _slots(members: np.ndarray) -> np.ndarray:
+    return (members >> np.uint64(20)).astype(np.int64) & (FREQUENCY_SLOTS - 1)
+
+
+def _count_slots(size: int):
+    """(slot, n) for the shingles of all sets in a task, copies counted once."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, seen = np.zeros(FREQUENCY_SLOTS, np.int64), set()
+        for batch in batches:
+            for _, hashes, at in word_hashes(batch.column("text")):
+                for i in range(len(at) - 1):
+                    members = shingles(hashes[at[i]: at[i + 1]], size)
+                    if len(members) and (key := set_hash(members)) not in seen:
+                        seen.add(key)
+                        counts[_slots(members)] += 1
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["slot", "n"])
+    return run
+
+
+def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
+    """About how many texts hold a shingle, by the slot that it is hashed to.
+
+    The table has the same size for any input. It only decides which shingles come first, so shared
+    slots cost time but no links.
     """
+    counted = texts.select("text").mapInArrow(_count_slots(size), "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(FREQUENCY_SLOTS, np.int64)
+    frequencies[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return frequencies
 
-    def __init__(self, percent: int):
-        self.percent = percent
-
-    def differing(self, size: int) -> int:
-        return 2 * size * (100 - self.percent) // (100 + self.percent)
-
-    def bands(self, size: int) -> Iterator[tuple[int, int]]:
-        """(groups, most differing shingles) of every band that a partner at least as large falls in."""
-        groups, most = 1, 0
-        while most < self.differing(size):
-            groups = 5 if groups == 1 else groups + groups // 2
-            most = (groups - 3) * 8 // 9
-        yield groups, most
-        while most < self.differing(size * 100 // self.percent):
-            groups = 5 if groups == 1 else groups + groups // 2
-            most = (groups - 3) * 8 // 9
-            yield groups, most
-
-    def of(self, members: np.ndarray) -> np.ndarray:
-        """Hashes of the cells of an ascending array of shingle hashes."""
-        found = []
-        mixed = mix(members ^ np.uint64(0xA0761D6478BD642F))
-        for groups, most in self.bands(len(members)):
-            group = ((members >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-            first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-            held, label = np.add.reduceat(mixed, first), group[first]
-            if len(first) <= most:  # all groups that a similar set has in common may be empty ones
-                empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), label)
-                held, label = np.r_[held, np.zeros(len(empty), np.uint64)], np.r_[label, empty]
-            found.append(mix(held ^ mix(label + np.uint64(groups << 32))))
-        return np.concatenate(found)
+
+def rare_members(members: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, so many that any similar set has one of them among its own.
+
+    A similar set shares at least ``percent`` in a hundred of the shingles, so at most the rest can
+    be missing there; one more is taken.
+    """
+    shared = -(-percent * len(members) // 100)
+    order = np.lexsort((members, frequencies[_slots(members)]))
+    return members[order[: len(members) - shared + 1]]
 
 
 def _lists(parts: list[np.ndarray | None], kind: pa.DataType) -> pa.Array:
@@ -93,9 +102,9 @@ def _lists(parts: list[np.ndarray | None], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind), mask=mask)
 
 
-def _describe(size: int, percent: int):
+def _describe(size: int, percent: int, frequencies: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, seen = Cells(percent), set()
+        seen: set[int] = set()
         for batch in batches:
             for start, hashes, at in word_hashes(batch.column("text")):
                 n, ids, counts, held = [], [], [], []
@@ -105,13 +114,13 @@ def _describe(size: int, percent: int):
                     if not len(members):
                         ids.append(None), counts.append(None), held.append(None)
                         continue
-                    set_id = int(mix(mix(members).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0])
+                    set_id = set_hash(members)
                     ids.append(set_id)
                     new = set_id not in seen  # copies within a task add no cells
                     seen.add(set_id)
                     point = np.bincount((members & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
                     counts.append(np.minimum(point, 32767).astype(np.int16) if new else None)
-                    held.append(cells.of(members) if new else None)
+                    held.append(rare_members(members, frequencies, percent) if new else None)
                 rows = batch.slice(start, len(n))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
@@ -257,7 +266,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    known = written(texts.mapInArrow(_describe(shingle_words, percent), _POINTS), "shingle-sets")
+    known = written(texts.mapInArrow(_describe(shingle_words, percent, shingle_frequencies(texts, shingle_words)), _POINTS), "shingle-sets")
     points = known.where("cells is not null").groupBy("set_id").agg(
         F.min("text_key").alias("text_key"), F.min("n_shingles").alias("n_shingles"), F.min("counts").alias("counts"))
     cells = known.select(F.explode("cells").alias("cell"), "set_id")

@@ -30,7 +30,7 @@ from macrotide.llm.words import mix, shingles, word_hashes
 from macrotide.session import bounded_broadcast
 
 #: Coordinates of a point: groups whose counts bound the overlap of two sets.
-COORDINATES = 32
+COORDINATES = 128
 #: Size of the table of shingle frequencies; it doesn't grow with the data.
 FREQUENCY_SLOTS = 1 << 18
 #: Members compared with one first member in a task; more are dealt over several tasks.

@@ -193,7 +193,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     its digest but no payload. ``error`` is null for a sound record. A frame that can't be read
     gives a row with an error and ends its archive.
     """
-    return archives.select("archive").repartition("archive").mapInArrow(_read, RECORDS)
+    # Names are tiny rows; without a stated number, adaptive execution would put them all in one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("archive").repartition(tasks, "archive").mapInArrow(_read, RECORDS)
 
 
 def resolved(records: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from macrotide.llm.components import components, written
 
-#: Pivots kept per vector, and how many of them two vectors must share to be compared.
-NEAREST, SHARED = 8, 3
+#: Pivots kept per vector, and how many of them two vectors must share to be compared. Asking for more
+#: than two loses links near the threshold once there are thousands of pivots.
+NEAREST, SHARED = 8, 2
 MOST_PIVOTS = 4096
 #: Vectors of a list compared at a time.
 BLOCK = 1024
@@ -136,7 +137,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, pivots: int | None
     vectors are compared once and count by their number. Returns one row per row: vec_id, n_links,
     component_id (smallest vec_id reachable, itself included) and kept (whether that is itself). A
     vector that is null, empty, zero, has null or non-finite components or another length than most
-    links with nothing. All links found are exact; a link is missed if the two share fewer than 3 of
+    links with nothing. All links found are exact; a link is missed if the two share fewer than 2 of
     their 8 nearest pivots.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))

@@ -1,6 +1,7 @@
 """Near vectors against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 
 import macrotide.llm.vectors as vectors
 from macrotide.llm.vectors import near_vectors
@@ -49,6 +50,18 @@ def test_links_of_made_up_vectors(spark, monkeypatch):
     assert again == got
 
 
+def test_links_near_the_threshold_with_thousands_of_pivots(spark):
+    rng, pairs = np.random.default_rng(4), 2000
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, other = unit(rng.normal(size=(pairs, 64))), rng.normal(size=(pairs, 64))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    cosine = rng.uniform(0.9001, 0.92, size=(pairs, 1))
+    rows = np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * other, rng.normal(size=(20_000, 64))])
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.array(list(rows), pa.list_(pa.float64()))})
+    found = near_vectors(spark.createDataFrame(table), pivots=4096).where("n_links > 0").count()
+    assert 0.93 * 2 * pairs <= found <= 2 * pairs, found
+
+
 def test_real_vectors(spark, more_tables):
     data = spark.read.parquet(f"{more_tables}/embeddings.parquet")
     want = brute([(r["vec_id"], r["embedding"]) for r in data.collect()])

@@ -26,13 +26,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat an id stay or go together; a document without an id stays.
+    Rows are told apart by a key of their own, so ids may be missing or repeated. A row without an id
+    is kept only if its whole group has none.
     """
-    groups = jaccard.near_duplicates(docs, shingle_words=5, percent=80)
-    others = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.select(*COLUMNS).join(bounded_broadcast(others), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = written(docs.select(*COLUMNS).withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = jaccard.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    told = written(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")
+    kept = told.groupBy("group").agg(first, F.count("*").alias("n")).where("n > 1").select("group", F.col("first.row_key").alias("kept"))
+    others = told.join(bounded_broadcast(written(kept, "kept-documents")), "group").where("row_key <> kept").select("row_key")
+    return keyed.join(bounded_broadcast(written(others, "duplicates")), "row_key", "left_anti").select(*COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

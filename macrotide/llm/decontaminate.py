@@ -1,7 +1,7 @@
 """Benchmark passages in training text, found through spaced seeds.
 
-A seed is the hash of a few words under a fixed mask that ignores some positions. The two masks are
-chosen so that a run of 13 aligned words with up to two changed ones always shares a seed. Seeds of
+A seed is the hash of a few words under a fixed mask that ignores some positions. The masks are
+chosen so that a run of 13 or more aligned words, 80 % of them the same, always shares a seed. Seeds of
 the documents meet those of the benchmark in a join; each meeting fixes an alignment, along which
 the words are then compared. Case, punctuation and white space don't matter.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from macrotide.llm.components import written
 from macrotide.llm.words import PUNCTUATION, mix, word_hashes
 
-MASKS = ("11101011", "10001111")
+MASKS = ("11101011", "10001111", "111011001")
 #: Words of an overlap at least, and how many in a hundred of them must be the same.
 LEAST_WORDS, SAME_PERCENT = 13, 80
 #: Items with fewer words than this are too common to tell; below LEAST_WORDS they must occur word for word.

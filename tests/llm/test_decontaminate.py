@@ -6,15 +6,18 @@ import re
 
 import numpy as np
 
-from macrotide.llm.decontaminate import LEAST_WORDS, MASKS, benchmark_overlaps, longest_overlap
+from macrotide.llm.decontaminate import LEAST_WORDS, MASKS, SAME_PERCENT, benchmark_overlaps, longest_overlap
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id string"
 
 
-def test_masks_reach_every_run_with_two_changes():
-    for changed in itertools.combinations(range(LEAST_WORDS), 2):
-        assert any(all(m[k] == "0" or at + k not in changed for k in range(len(m)))
-                   for m in MASKS for at in range(LEAST_WORDS - len(m) + 1))
+def test_masks_reach_every_overlap():
+    """Longer runs hold a run of 13 to 25 words with no greater share of changes."""
+    for size in range(LEAST_WORDS, 2 * LEAST_WORDS):
+        places = [sum(1 << at + k for k, used in enumerate(m) if used == "1") for m in MASKS for at in range(size - len(m) + 1)]
+        for n in range(size * (100 - SAME_PERCENT) // 100 + 1):
+            for changed in itertools.combinations([1 << k for k in range(size)], n):
+                assert not all(p & sum(changed) for p in places), (size, changed)
 
 
 def test_longest_overlap_equals_all_spans():

@@ -2,8 +2,9 @@
 
 Email addresses, phone, card and social security numbers, IPv4 addresses, names behind a title and
 secrets are found by one pattern. A surrogate depends on the key and the entity alone, so an entity
-gets the same one everywhere. It keeps the kind's format: separators, number of digits, country code
-and card network, the title and with it the gender, and the script of a name. Numbers are permuted
+gets the same one everywhere. It keeps the kind's format: separators,
+number of digits, country code, trunk digit and card network, the title and with it the gender, and
+the script of a name. Numbers are permuted
 within their format, so two never become one; for the other kinds that is checked over all documents
 and all surrogates are drawn anew if it ever fails.
 """
@@ -20,6 +21,13 @@ MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
 LABELS = "password|passwd|secret|token|api_?key"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]+"
+#: Phone numbers without a country code. Dates, versions and figures have other groups of digits.
+_NATIONAL = "|".join([
+    r"(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}",
+    r"\(0[1-9]\d{0,3}\)[ /-]?\d(?:[ -]?\d){4,8}",
+    r"0[1-9]\d{1,3}(?: ?[/-] ?| )(?!\d{4}-\d{2}-\d{2})\d(?:[ -]?\d){5,7}",
+    r"0[1-9](?:(?: \d{2}){4}|(?:\.\d{2}){4}|(?:-\d{2}){4})",
+])
 ENTITY = "|".join([
     rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? {_NAME}(?: {_NAME})?",
     r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -29,6 +37,7 @@ ENTITY = "|".join([
     r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])",
     r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    rf"(?<![\w+-])(?<!\d[.,/])(?:{_NATIONAL})(?![\w-]|[.,/]\d)",
 ])
 #: Every entity has one of these; most texts have none and are passed over quickly.
 HINT = rf"[0-9@=:]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
@@ -56,8 +65,8 @@ def _permuted(left: Column, right: Column, above: Column, below: Column, seed: C
 
 
 def _digits(entity: Column, seed: Column) -> Column:
-    """Other digits at the same places; a country code and a card's first digit stay."""
-    kept = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|\d(?=(?:[ -]?\d){12}))", 0)
+    """Other digits at the same places; a country code and the first digit of a card or national phone number stay."""
+    kept = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|(?!\d{3}-\d{2}-\d{4}$)(?:1[ .-](?=\(?\d{3}[) .-]))?\(?\d)", 0)
     rest = F.substring(entity, F.length(kept) + 1, F.length(entity))
     old = F.regexp_replace(rest, r"\D", "")
     half = F.floor(F.length(old) / 2).cast("int")

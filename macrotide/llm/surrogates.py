@@ -2,7 +2,8 @@
 
 Email addresses, phone, card and social security numbers, IPv4 addresses, names behind a title and
 secrets are found by one pattern. A surrogate depends on the key and the entity alone, so an entity
-gets the same one everywhere. It keeps the kind's format: separators,
+gets the same one everywhere. A first name and a surname are drawn each on its own, so a person keeps
+the surname when mentioned without the first name. A surrogate keeps the kind's format: separators,
 number of digits, country code, trunk digit and card network, the title and with it the gender, and
 the script of a name. Numbers are permuted
 within their format, so two never become one; for the other kinds that is checked over all documents
@@ -94,14 +95,20 @@ def _syllables(hashed: Column, first: int, count: int, script: list[str]) -> Col
     return F.concat(*(F.get(table, pick(k)) for k in range(count)))
 
 
-def _name(entity: Column, hashed: Column) -> Column:
+def _name(entity: Column, seed: Column) -> Column:
+    """The title, then a surrogate for each name; a single name is a surname, and a genitive ending stays."""
     title = F.regexp_extract(entity, rf"^(?:{FEMALE}|{MALE})\.? ", 0)
-    cyrillic, female = entity.rlike(r"\p{IsCyrillic} \p{IsCyrillic}|\. \p{IsCyrillic}"), title.rlike(f"^(?:{FEMALE})")
-    last = F.when(cyrillic, _syllables(hashed, 1, 5, _CYRILLIC)).otherwise(_syllables(hashed, 1, 5, _LATIN))
-    first = F.when(cyrillic, F.concat(_syllables(hashed, 25, 3, _CYRILLIC), F.when(female, "на").otherwise("н"))).otherwise(
-        F.concat(_syllables(hashed, 25, 3, _LATIN), F.when(female, "na").otherwise("n")))
-    two = F.substring(entity, F.length(title) + 1, F.length(entity)).contains(" ")
-    return F.concat(title, F.initcap(F.when(two, F.concat_ws(" ", first, last)).otherwise(last)))
+    female = title.rlike(f"^(?:{FEMALE})")
+    names = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
+    ending = F.regexp_extract(entity, "['’]s?$", 0)
+
+    def drawn(name: Column, part: str, latin: Column, cyrillic: Column) -> Column:
+        hashed = F.sha2(F.concat_ws("/", seed, F.lit(part), name), 256)
+        return F.initcap(F.when(name.rlike(r"^\p{IsCyrillic}"), F.concat(_syllables(hashed, 1, 5, _CYRILLIC), cyrillic)).otherwise(
+            F.concat(_syllables(hashed, 1, 5, _LATIN), latin)))
+    last = drawn(F.regexp_replace(F.element_at(names, -1), "['’]s?$", ""), "surname", F.lit(""), F.lit(""))
+    first = drawn(names[0], "first name", F.when(female, "na").otherwise("n"), F.when(female, "на").otherwise("н"))
+    return F.concat(title, F.when(F.size(names) > 1, F.concat(first, F.lit(" "))).otherwise(""), last, ending)
 
 
 def surrogate(entity: Column, key: str, draw: int = 0) -> Column:
@@ -113,7 +120,7 @@ def surrogate(entity: Column, key: str, draw: int = 0) -> Column:
     return (F.when(entity.contains("@"), F.concat(_syllables(hashed, 1, 5, _LATIN), F.lit("."), _syllables(hashed, 25, 5, _LATIN), F.lit("@mail.example")))
             .when(entity.rlike("^A[KS]IA[0-9A-Z]{16}$"), F.concat(F.substring(entity, 1, 4), F.upper(F.substring(hashed, 1, 16))))
             .when(labelled != "", F.concat(labelled, F.substring(F.repeat(hashed, F.ceil(size / 64).cast("int")), F.lit(1), size)))
-            .when(entity.rlike(r"^\p{L}"), _name(entity, hashed))
+            .when(entity.rlike(r"^\p{L}"), _name(entity, seed))
             .when(entity.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _address(entity, seed))
             .otherwise(_digits(entity, seed)))
 

@@ -11,7 +11,10 @@ powers of two, so no sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,16 @@ QUERY_TERMS = 24
 #: The usual BM25 constants: saturation of repeated terms and weight of the document's length.
 K1, B = 1.2, 0.75
 #: Words whose ids a task remembers, and bytes of text that it turns into words at once.
-KNOWN_WORDS, SLICE_BYTES = 200_000, 4 << 20
+KNOWN_WORDS, SLICE_BYTES = 150_000, 2 << 20
+#: Words of these characters are lower-cased and split here, because the tokenizer is slow on single words: visible ASCII
+#: and the Latin letters up to U+017F, but for the one whose lower case is two characters.
+COMMON = re.compile("[!-~\u00c0-\u012f\u0131-\u017f]+")
+SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+|[0-9]|[^a-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+")
+#: Byte-level vocabularies write visible Latin-1 characters as themselves and all other bytes from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+BYTE_LEVEL = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+#: Punctuation that is always split from the word before it; fewer different words are left without it.
+ENDS_WORD = r"([\pL\pN])([,.;:!?]+)(\s|$)"
 
 _TOKENS = "doc_id long, n_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -57,38 +69,65 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, np.ndarray] = {}
-
-    def _of_words(self, words: list[str]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        for k in range(0, len(new), 10_000):
-            some = new[k: k + 10_000]
+        self.lately: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def _pieces(self, word: str) -> bytes:
+        """Ids of a word of common characters, split as the tokenizer splits it; its parts are remembered too."""
+        ids = []
+        for piece in SPLIT.findall(word.lower()):
+            known = self.lately.get(piece)
+            if known is None:
+                told = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LEVEL))
+                known = self.lately[piece] = array("H", [t.id for t in told]).tobytes()
+            ids.append(known)
+        return b"".join(ids)
+
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        if len(self.lately) > KNOWN_WORDS:  # words that keep coming move on, others are forgotten
+            self.lately, self.before = {}, self.lately
+        known, before, odd = self.lately, self.before, []
+        for word in words:
+            if word not in known:
+                if word in before:
+                    known[word] = before[word]
+                elif COMMON.fullmatch(word) and "<|" not in word:
+                    known[word] = self._pieces(word)
+                else:
+                    odd.append(word)
+        for k in range(0, len(odd), 1000):
+            some = odd[k: k + 1000]
             for word, told in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(told.ids, np.uint16)
-        return [self.known[w] for w in words]
+                known[word] = array("H", told.ids).tobytes()
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other, and where each text's ids start and the last ones end."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+        texts = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), ENDS_WORD, r"\1 \2\3")
+        words = pc.ascii_split_whitespace(texts)
         counts = pc.list_value_length(words).to_numpy().astype(np.int64)
         coded = words.flatten().dictionary_encode()
         if not len(coded):
             return np.zeros(0, np.uint16), np.zeros(len(texts) + 1, np.int64)
-        of = self._of_words(coded.dictionary.to_pylist())
-        lengths = np.array([len(ids) for ids in of], np.int64)
+        of = self._of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        lengths = np.fromiter(map(len, of), np.int64, len(of)) // 2
         first = np.cumsum(lengths) - lengths
         which = coded.indices.to_numpy()
         n = lengths[which]
         ends = np.r_[0, np.cumsum(n)]
-        ids = np.concatenate(of)[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], n)]
+        ids = np.frombuffer(b"".join(of), np.uint16)[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], n)]
         return ids, ends[np.r_[0, np.cumsum(counts)]]
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_json: str) -> WordIds:
+    """One for each Python worker, which keeps its words from task to task."""
+    return WordIds(tokenizer_json)
+
+
 def _tokenise(tokenizer_json: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_json)
+        words = _word_ids(tokenizer_json)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, at = words.encode(part["text"])
@@ -248,8 +287,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WIND
     sequences are full or have a power of two tokens. Repeated rows, rows without a doc_id and rows that
     share one are documents of their own; other columns are ignored; an empty table gives an empty result.
 
-    The tokenizer must not join words across white space and have fewer than 65,536 ids. Its file is read once
-    and sent to the tasks.
+    The tokenizer file must be one that splits and lower-cases words as the installed lower-case byte-pair vocabulary
+    does and has fewer than 65,536 ids. It is read once and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()

@@ -45,11 +45,18 @@ def _referenced(token: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode all named and numeric character references in one pass ('&amp;lt;' reads '&lt;')."""
-    decoded = F.transform(F.regexp_extract_all(c, F.lit(_REFERENCE), F.lit(0)), _referenced)
-    between = F.split(c, _REFERENCE, -1)
-    joined = F.array_join(F.zip_with(between, F.concat(decoded, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return F.when(c.contains("&"), joined).otherwise(c)
+    """Decode all named and numeric character references in one pass ('&amp;lt;' reads '&lt;').
+
+    The text is worked out once, however often the decoding looks at it.
+    """
+    return let(c, _decoded)
+
+
+def _decoded(text: Column) -> Column:
+    found = F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(0)), _referenced)
+    between = F.split(text, _REFERENCE, -1)
+    joined = F.array_join(F.zip_with(between, F.concat(found, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(text.contains("&"), joined).otherwise(text)
 
 
 def inner_text(fragment: Column) -> Column:

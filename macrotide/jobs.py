@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from macrotide.operators import bars as B
 from macrotide.operators import catalog as C
 from macrotide.operators import files as FL
+from macrotide.operators import history as H
 from macrotide.operators import observations as O
 from macrotide.operators import pages as P
 from macrotide.operators import reshape as RS
@@ -21,6 +22,7 @@ from macrotide.operators import series as S
 from macrotide.operators import sheets as SH
 from macrotide.plans import collect as CO
 from macrotide.plans import combine as CB
+from macrotide.plans import merged as M
 from macrotide.plans import publish as PB
 from macrotide.plans import reports as R
 from macrotide.plans import sinks as K
@@ -95,8 +97,23 @@ def symbol_metadata(spark, root):
 
 def upsert_observations(spark, root):
     """Merge every landed narrow-series row into a canonical table and read it back."""
-    table = K.CanonicalTable(spark, fresh_dir(spark, "canonical"))
-    return table.merge(L.series_points(_utc(spark), root))
+    table = M.observations_table(spark, fresh_dir(spark, "canonical"))
+    table.merge(O.points_as_candidates(O.clean_points(L.series_points(_utc(spark), root))))
+    return table.read()
+
+
+def observation_vintages(spark, root):
+    """Every value that each observation has had, with the time span in which it was the newest known."""
+    return H.observation_vintages(L.series_points(_utc(spark), root))
+
+
+def quarantine_observations(spark, root):
+    """Every landed row written to either the clean or the quarantined part of one snapshot; returns the latter."""
+    store = K.SnapshotStore(spark, PB.snapshot_root(spark))
+    points = L.series_points(_utc(spark), root)
+    store.write(H.sorted_points(points), "sorted_points", "all", partition_by="quarantined")
+    return store.read("sorted_points", "all", add_source=False, add_run=False).where("quarantined = 'true'") \
+        .select(*points.columns, "date_fault", "value_fault")
 
 
 def revision_report(spark, root):
@@ -250,6 +267,11 @@ def sheet_table(spark, root):
     return SH.sheet_table(L.sheet_cells(spark, root), R.RIG_SHEET, R.RIG_SKIP, True)
 
 
+def sheet_by_index(spark, root):
+    """The first sheet of every workbook under the names of the margin-statistics columns."""
+    return SH.sheet_by_index(L.sheet_cells(spark, root), 0, ["year_month", *R.MARGIN_SYMBOLS])
+
+
 def date_or_serial(spark, root):
     return SH.first_column_dates(L.sheet_cells(spark, root))
 
@@ -376,6 +398,11 @@ def latest_values(spark, root):
     return CB.latest_values(CB.combine_sources(_landed(spark, root), AS_OF))
 
 
+def monthly_panel(spark, root):
+    """Every series of every source at one monthly frequency, with its change from a year earlier."""
+    return CB.monthly_panel(CB.combine_sources(_landed(spark, root), AS_OF))
+
+
 def run_summary(spark, root):
     return CB.run_summary(CB.combine_sources(_landed(spark, root), AS_OF))
 
@@ -425,6 +452,13 @@ def stream_observations_upsert(spark, root):
     return STR.stream_observations_upsert(spark, folder, glob, schema, f"{out}/table", f"{out}/_checkpoint")
 
 
+def stream_ingest_bars(spark, root):
+    """One canonical table of daily price bars, kept current while landed bars arrive."""
+    folder, glob, schema = _stream_args(_utc(spark), root, "bar_points")
+    out = fresh_dir(spark, "bars")
+    return STR.stream_ingest_bars(spark, folder, glob, schema, f"{out}/table", f"{out}/_checkpoint")
+
+
 def stream_latest_values(spark, root):
     folder, glob, schema = _stream_args(_utc(spark), root, "series_points")
     out = fresh_dir(spark, "latest")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macrotide.functions.dates import utc_date
+from macrotide.functions.numbers import nan_to_null
+
 BAR_VALUE_COLUMNS = ["open", "high", "low", "close", "adj_close", "volume"]
 DATE_NAME_HINTS = ("date", "time", "year", "month")
 # Spreadsheet serial range used to flag a numeric column as a probable date.
@@ -29,6 +32,14 @@ def melt_long(df: DataFrame, id_vars: list[str], value_vars: Iterable[str] | Non
     return cast.unpivot(id_vars, present, var_name, value_name)
 
 
+def landed_bars(bars: DataFrame) -> DataFrame:
+    """Landed vendor bars with their UTC date; NaN is read as null and bars without any measure are dropped."""
+    prices = [nan_to_null(F.col(c)).alias(c) for c in ("open", "high", "low", "close")]
+    rows = bars.select("symbol", utc_date(F.col("ts")).alias("date"), *prices, "volume", nan_to_null(F.col("adj_close")).alias("adj_close"),
+                       "run_id", "fetched_at")
+    return rows.dropna(how="all", subset=["open", "high", "low", "close", "volume"])
+
+
 def _is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, (T.NumericType, T.BooleanType))
 
@@ -105,3 +116,14 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"FROM bar_points"
     for c, fl in _BAR_TABLE_COLUMNS
 )
+
+CANONICAL_BARS_SQL = """
+WITH b AS (SELECT symbol, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, CASE WHEN NOT isnan(open) THEN open END AS open,
+                  CASE WHEN NOT isnan(high) THEN high END AS high, CASE WHEN NOT isnan(low) THEN low END AS low,
+                  CASE WHEN NOT isnan(close) THEN close END AS close, volume,
+                  CASE WHEN NOT isnan(adj_close) THEN adj_close END AS adj_close, run_id, fetched_at FROM bar_points)
+SELECT symbol, date, open, high, low, close, volume, adj_close, run_id, fetched_at
+FROM b WHERE coalesce(open, high, low, close, volume) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, run_id DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+                           low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST, adj_close DESC NULLS LAST) = 1
+"""

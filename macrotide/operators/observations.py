@@ -26,6 +26,13 @@ def clean_points(points: DataFrame) -> DataFrame:
     """Landed narrow-series rows with date and value read; unreadable rows dropped.
 
     Columns: source (trimmed, lower-cased), series_id, date, value, run_id, fetched_at.
+    """
+    return readable_points(spread(points))
+
+
+def readable_points(points: DataFrame, *keep: str) -> DataFrame:
+    """As :func:`clean_points`, for rows that are spread over the cluster already; ``keep`` names more columns to return.
+
     Date and value are parsed once into a one-element array that is filtered and inlined, so the
     parsing is not repeated by a filter pushed below the projection. The other columns stay plain:
     a filter on series_id, run_id or fetched_at reaches the scan.
@@ -35,9 +42,9 @@ def clean_points(points: DataFrame) -> DataFrame:
         coerce_numeric(F.col("value")).alias("value"),
     )
     readable = F.filter(F.array(parsed), lambda r: r["date"].isNotNull() & r["value"].isNotNull())
-    return spread(points).select(
-        norm_source(F.col("source")).alias("source"), "series_id", "run_id", "fetched_at", F.inline(readable),
-    ).select("source", "series_id", "date", "value", "run_id", "fetched_at")
+    return points.select(
+        norm_source(F.col("source")).alias("source"), "series_id", "run_id", "fetched_at", *keep, F.inline(readable),
+    ).select("source", "series_id", "date", "value", "run_id", "fetched_at", *keep)
 
 
 def newest_fetch(candidates: DataFrame) -> DataFrame:

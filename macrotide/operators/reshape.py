@@ -98,7 +98,8 @@ def infer_series_columns(df: DataFrame, series_id: str) -> DataFrame:
     """Resolve a vendor frame to (date, series_id, value) from its schema.
 
     Names are lower-cased. The date is ``date``, else the first name holding 'date', 'time' or
-    'period'; the value is ``value``, else the first numeric column, else the first other column.
+    'period'; the value is ``value``, else the first numeric column
+    that isn't the series id, else the first column that isn't the date.
     """
     low = {c.lower(): c for c in reversed(df.columns)}
     names = [c.lower() for c in df.columns]
@@ -106,16 +107,16 @@ def infer_series_columns(df: DataFrame, series_id: str) -> DataFrame:
     if date is None:
         raise ValueError(f"no date column among {df.columns}")
     numeric = [f.name.lower() for f in df.schema.fields
-               if isinstance(f.dataType, T.NumericType) and f.name.lower() != date]
+               if isinstance(f.dataType, T.NumericType) and f.name.lower() not in (date, "series_id")]
     others = [n for n in names if n != date]
     value = "value" if "value" in low else (numeric[0] if numeric else (others[0] if others else None))
     if value is None:
         raise ValueError(f"no value column among {df.columns}")
-    out = df.select(_q(low[date]).alias("date"), _q(low[value]).alias("value"))
     sid = _q(low["series_id"]) if "series_id" in low else F.lit(series_id)
-    out = out.withColumn("series_id", sid)
+    out = df.select(_q(low[date]).alias("date"), sid.alias("series_id"), _q(low[value]).alias("value"))
     out = to_date_column(out, "date")
-    return out.select("date", "series_id", coerce_numeric(F.col("value")).alias("value"))
+    number = isinstance(out.schema["value"].dataType, T.NumericType)
+    return out.select("date", "series_id", (F.col("value").cast("double") if number else coerce_numeric(F.col("value"))).alias("value"))
 
 
 BAR_NAMES = ["date", "open", "high", "low", "close", "volume"]

@@ -18,11 +18,11 @@ from macrotide.functions.numbers import coerce_numeric, nan_to_null
 from macrotide.operators.catalog import norm_source, requested_by, requested_symbols
 from macrotide.operators.observations import (
     UPSERT_OBSERVATIONS_SQL,
-    clean_points,
     newest_fetch,
     points_as_candidates,
+    readable_points,
 )
-from macrotide.session import bounded_broadcast
+from macrotide.session import bounded_broadcast, spread
 
 DEFAULT_AS_OF = "2026-12-31"
 BAR_MEASURES = ["open", "high", "low", "close", "volume"]
@@ -34,14 +34,14 @@ def extract_narrow(cat: DataFrame, points: DataFrame, sources: list[str],
                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Requested series of narrow collectors (fred, eia) from each start to ``as_of``.
 
-    All listed sources share one scan and one parse of the landed rows. Columns: source, date,
-    series_id, value.
+    All listed sources share one scan. Rows are joined to the requested series first, so dates and
+    values are parsed for those only. Columns: source, date, series_id, value.
     """
     req = bounded_broadcast(requested_by(cat, sources).withColumnRenamed("source", "req_source"))
-    clean = clean_points(points).where(F.col("source").isin(sources))
-    on = (clean["source"] == req["req_source"]) & (clean["series_id"] == req["symbol"])
+    landed = spread(points)
+    on = (norm_source(landed["source"]) == req["req_source"]) & (landed["series_id"] == req["symbol"])
     window = (F.col("date") >= F.col("start")) & (F.col("date") <= F.lit(as_of).cast("date"))
-    picked = clean.join(req, on).where(window).select(*clean.columns)
+    picked = readable_points(landed.join(req, on), "start").where(window)
     return newest_fetch(points_as_candidates(picked)).select(
         "source", "date", F.col("symbol").alias("series_id"), "value"
     )

@@ -105,6 +105,30 @@ def sheet_table(cells: DataFrame, sheet: str, skip: int = 0, header: bool = True
     )
 
 
+def sheet_by_index(cells: DataFrame, index: int, names: list[str], skip: int = 0, header: bool = True) -> DataFrame:
+    """Body cells of the sheet at position ``index`` of every workbook, under the supplied column names.
+
+    The sheet must be exactly as wide as there are names, counted from row ``skip`` on. A workbook that
+    isn't, or has no such sheet, gives one row with its ``error`` and doesn't stop the others. With
+    ``header`` the row at ``skip`` is a header whose texts are ignored.
+    """
+    sheet = cells.where((F.col("sheet_idx") == index) & (F.col("row_idx") >= skip))
+    within = (F.col("sheet_idx") == index) & (F.col("row_idx") >= skip)
+    widths = cells.groupBy("file_id").agg((F.max(F.when(within, F.col("col_idx"))) + 1).alias("width"))
+    fits = F.col("width") == len(names)
+    column = F.get(F.array(*[F.lit(n) for n in names]), F.col("col_idx"))
+    body = sheet.where(F.col("row_idx") > skip) if header else sheet
+    read = body.join(widths.where(fits), "file_id").select(
+        "file_id", "row_idx", column.alias("column"), "text", "kind", F.lit(None).cast("string").alias("error"))
+    told = F.when(F.col("width").isNull(), F.lit(f"no cells in sheet {index} from row {skip} on")).otherwise(
+        F.format_string(f"sheet {index} has %d columns instead of {len(names)}", "width"))
+    none = F.lit(None)
+    wrong = widths.where(~F.coalesce(fits, F.lit(False))).select(
+        "file_id", none.cast("int").alias("row_idx"), none.cast("string").alias("column"), none.cast("string").alias("text"),
+        none.cast("string").alias("kind"), told.alias("error"))
+    return read.unionByName(wrong)
+
+
 def first_column_dates(cells: DataFrame) -> DataFrame:
     """Every column-0 cell read as a date, serial number or date text, decided per cell."""
     return (
@@ -162,3 +186,13 @@ SELECT s.file_id, s.row_idx, coalesce(h.name, 'Unnamed: ' || CAST(s.col_idx AS V
        s.text, s.kind
 FROM s LEFT JOIN h USING (file_id, sheet_idx, col_idx) WHERE s.row_idx > 6
 """
+
+SHEET_BY_INDEX_SQL = """
+WITH w AS (SELECT file_id, max(col_idx) FILTER (WHERE sheet_idx = 0) + 1 AS width FROM sheet_cells GROUP BY file_id),
+n AS (SELECT * FROM (VALUES (0, 'year_month'), (1, 'FINRA_Margin_Debt'), (2, 'FINRA_Free_Credit_Cash'),
+                            (3, 'FINRA_Free_Credit_Margin')) t(col_idx, name))
+SELECT c.file_id, c.row_idx, n.name AS "column", c.text, c.kind, false AS failed
+FROM sheet_cells c JOIN w ON w.file_id = c.file_id AND w.width = 4 JOIN n ON n.col_idx = c.col_idx
+WHERE c.sheet_idx = 0 AND c.row_idx > 0
+UNION ALL SELECT file_id, NULL, NULL, NULL, NULL, true FROM w WHERE width IS DISTINCT FROM 4
+"""

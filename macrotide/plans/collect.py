@@ -1,8 +1,7 @@
 """A whole collection run: every allowed source normalised, written and summarised.
 
 Sources are isolated: one source's failure is recorded in its status row and the others still
-run. Each source is one Spark write job; its status figures are read back from what was written,
-so the source's plan is computed once.
+run. Each source is one Spark write job, which gathers the source's status figures as it writes.
 """
 
 from __future__ import annotations
@@ -35,12 +34,10 @@ def collect_all(spark: SparkSession, landed: Landed, out_root: str, run_id: str,
     status, written = [], []
     for source in allowed_sources(sources, jobs):
         try:
-            rows = store.write(jobs[source](), source, run_id)
-            if rows > 0:
-                snap = store.read(source, run_id)
-                bounds = snap.agg(F.min("date"), F.max("date")).first()
-                status.append((source, "ok", rows, bounds[0], bounds[1], None))
-                written.append(conform(source, snap))
+            found = store.write_observed(jobs[source](), source, run_id, F.min("date").alias("first"), F.max("date").alias("last"))
+            if found["rows"]:
+                status.append((source, "ok", found["rows"], found["first"], found["last"], None))
+                written.append(conform(source, store.read(source, run_id)))
             else:
                 status.append((source, "empty", 0, None, None, None))
         except Exception as exc:  # isolate the failure; the run goes on

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotide.operators.bars import melt_long
@@ -108,3 +108,21 @@ def run_summary(obs: DataFrame) -> DataFrame:
         F.col("symbols").cast("bigint").alias("symbols"),
         "rows",
     )
+
+
+def monthly_panel(obs: DataFrame) -> DataFrame:
+    """Every series at one monthly frequency, with its change from the same month a year earlier.
+
+    A month's value is that of the series' last date in it, the larger one of repeated rows. Months
+    without a value have no row, nothing is carried forward, and ``year_ago`` is null where the month a
+    year earlier is missing. A series' months are few, so the window after the aggregation stays small.
+    """
+    months = (
+        obs.where(F.col("date").isNotNull() & F.col("value").isNotNull())
+        .groupBy("source", "symbol", "metric", F.last_day("date").alias("month"))
+        .agg(F.max(F.struct("date", "value")).alias("l"), F.bit_or(F.expr("shiftleft(1, dayofmonth(date) - 1)")).alias("days"))
+        .select("source", "symbol", "metric", "month", F.col("l.date").alias("last_date"), F.col("l.value").alias("value"),
+                F.bit_count("days").cast("bigint").alias("dates"), (F.year("month") * 12 + F.month("month")).alias("n"))
+    )
+    year_before = Window.partitionBy("source", "symbol", "metric").orderBy("n").rangeBetween(-12, -12)
+    return months.withColumn("year_ago", F.max("value").over(year_before)).withColumn("change", F.col("value") - F.col("year_ago")).drop("n")

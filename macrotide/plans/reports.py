@@ -235,14 +235,8 @@ def latest_report_series(cells: DataFrame, files: DataFrame) -> DataFrame:
         r["publisher"]: r["file_id"]
         for r in latest_file(files).where(F.col("publisher").isin(list(REPORT_FOLDERS.values()))).collect()
     }
-    jobs = {
-        "baker": lambda c: rig_counts(c),
-        "finra": lambda c: margin_statistics(c, files),
-        "sp500": lambda c: earnings_combined(c, newest_first=False),
-        "usda": lambda c: annual_indicator(c),
-    }
     out = None
-    for source, job in jobs.items():
+    for source, job in report_jobs(files).items():
         fid = newest.get(REPORT_FOLDERS[source])
         picked = cells.where(F.col("file_id") == F.lit(fid).cast("bigint")) if fid is not None else cells.limit(0)
         part = job(picked).select(F.lit(source).alias("source"), *LONG_COLUMNS)
@@ -250,6 +244,22 @@ def latest_report_series(cells: DataFrame, files: DataFrame) -> DataFrame:
     return out
 
 
+def report_jobs(files: DataFrame) -> dict:
+    """The normaliser of each report publisher, as a function of workbook cells."""
+    return {
+        "baker": rig_counts,
+        "finra": lambda cells: margin_statistics(cells, files),
+        "sp500": lambda cells: earnings_combined(cells, newest_first=False),
+        "usda": annual_indicator,
+    }
+
+
+def report_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of every report layout that the workbooks fit, repeated ones included."""
+    parts = [job(cells).select(F.lit(source).alias("source"), *LONG_COLUMNS) for source, job in report_jobs(files).items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
 # -- reference SQL (DuckDB, landed tables as views) ------------------------------------------------
 
 RIG_COUNTS_SQL = f"""

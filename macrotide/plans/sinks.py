@@ -10,24 +10,17 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.session import path_exists
+from macrotide.storage import remove_own
 
 # Name under which the combined observations table is stored (it keeps its own source column).
 COMBINED = "combined"
 MANIFEST_SCHEMA = "source string, run_id string, rows long, published_at timestamp, path string"
 
 
-def _remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process has just created (used for empty writes only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 class SnapshotStore:
     """Snapshots laid out as ``<root>/source=<source>/run_id=<run_id>/attempt=<id>/`` (Snappy Parquet)."""
 
@@ -44,20 +37,26 @@ class SnapshotStore:
         )
         return row["p"] if row else None
 
-    def write(self, df: DataFrame, source: str, run_id: str) -> int:
+    def write(self, df: DataFrame, source: str, run_id: str, partition_by: str | None = None) -> int:
         """Write one run of a source and publish it as latest. Returns the rows written.
 
         Writing a published run again puts the new rows in its place once they are complete. A
         failed write and empty input change nothing: what was published stays readable.
         """
+        return self.write_observed(df, source, run_id, partition_by=partition_by)["rows"]
+
+    def write_observed(self, df: DataFrame, source: str, run_id: str, *figures: Column, partition_by: str | None = None) -> dict:
+        """As :meth:`write`, but return ``rows`` and further aggregates, all gathered while the rows are written."""
         path = f"{self.root}/source={source}/run_id={run_id}/attempt={uuid.uuid4().hex}"
-        df.write.option("compression", "snappy").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        if rows == 0:
-            _remove_own_dir(self.spark, path)
-            return 0
-        self._publish(source, run_id, rows, path)
-        return rows
+        seen = Observation()
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows"), *figures).write.option("compression", "snappy")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+        found = seen.get
+        if not found.get("rows"):
+            remove_own(self.spark, path)
+            return found | {"rows": 0}
+        self._publish(source, run_id, found["rows"], path)
+        return found
 
     def _publish(self, source: str, run_id: str, rows: int, path: str) -> None:
         entry = self.spark.createDataFrame(
@@ -79,7 +78,8 @@ class SnapshotStore:
         )
         return row["r"] if row else None
 
-    def read(self, source: str, run_id: str | None = None, add_source: bool = True) -> DataFrame:
+    def read(self, source: str, run_id: str | None = None, add_source: bool = True,
+             add_run: bool = True) -> DataFrame:
         """Rows of a named run, or of the latest published run when ``run_id`` is None."""
         run = run_id if run_id is not None else self.latest_run(source)
         if run is None:
@@ -90,7 +90,7 @@ class SnapshotStore:
         df = self.spark.read.parquet(path)
         if add_source:
             df = df.withColumn("source", F.lit(source))
-        return df.withColumn("run_id", F.lit(run))
+        return df.withColumn("run_id", F.lit(run)) if add_run else df
 
 
 def snapshot_write(spark: SparkSession, df: DataFrame, root: str, source: str, run_id: str) -> DataFrame:
@@ -182,42 +182,3 @@ def symbol_table_load(spark: SparkSession, symbols: DataFrame, root: str) -> Dat
         .write.mode("append").parquet(path)
     )
     return spark.read.parquet(path)
-
-
-# -- canonical observations table ------------------------------------------------------------------
-
-class CanonicalTable:
-    """The canonical narrow-series table as published versions ``<root>/version=<n>``.
-
-    A merge reads the current version, applies the newest-fetch rule to it together with the new
-    landed rows, writes the result as the next version and only then records it in the manifest,
-    so readers never see a half-written table and a failed merge leaves the current version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.manifest_path = f"{self.root}/_versions"
-
-    def current_version(self) -> int | None:
-        if not path_exists(self.spark, self.manifest_path):
-            return None
-        return self.spark.read.parquet(self.manifest_path).agg(F.max("version")).first()[0]
-
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/version={v}")
-
-    def merge(self, points: DataFrame) -> DataFrame:
-        """Merge landed rows; merging rows that are already merged leaves the content unchanged."""
-        from macrotide.operators.observations import CANONICAL_COLUMNS, upsert_observations
-
-        current = self.current_version()
-        existing = self.read()
-        merged = upsert_observations(points, existing)
-        nxt = 0 if current is None else current + 1
-        merged.select(*CANONICAL_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/version={nxt}")
-        entry = self.spark.createDataFrame(
-            [(nxt, _dt.datetime.now(_dt.timezone.utc))], "version long, published_at timestamp")
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return self.read()

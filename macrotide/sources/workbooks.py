@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 CELL_SCHEMA = ("file_id long, sheet string, sheet_idx int, row_idx int, col_idx int, text string, "
                "kind string, error string")
 BATCH_ROWS = 50_000
+#: Columns of Spark's reader of whole files, which a stream has to declare.
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -99,9 +101,8 @@ def _serial_text(v: str, date1904: bool) -> str:
 
 
 def _number_text(v: str) -> str:
-    """A number cell's text exactly as stored (spreadsheet writers store whole numbers without
-    a fraction, so '824' stays '824')."""
-    return v
+    """A number cell's digits as stored, but for a fraction that is all zeros: '28.00' is '28', '0.5420' stays."""
+    return re.sub(r"^([+-]?\d+)\.0*$", r"\1", v)
 
 
 def _cells(zf: zipfile.ZipFile, part: str, strings: list[str], date_styles: set[int],
@@ -177,6 +178,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield out.astype({"file_id": "Int64", "sheet_idx": "Int32", "row_idx": "Int32", "col_idx": "Int32"})
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """Cells of workbook files given as ``path`` and ``content``."""
+    return files.select("path", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+
+
 def workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xls[xm]") -> DataFrame:
     """One row per non-blank cell of every workbook in ``folder`` (error rows for bad files)."""
     files = (
@@ -184,6 +190,5 @@ def workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xls[xm]") ->
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "content")
     )
-    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
+    return decode_files(files)

@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from macrotide import jobs
-from macrotide.operators import bars, catalog, files, observations, pages, series, sheets
+from macrotide.operators import bars, catalog, files, history, observations, pages, series, sheets
 from macrotide.plans import reports, volumes
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
@@ -29,6 +30,12 @@ CASES = {
     "date_bounds": (jobs.date_bounds, observations.DATE_BOUNDS_SQL),
     "series_slice": (jobs.series_slice, observations.SERIES_SLICE_SQL),
     "revision_report": (jobs.revision_report, observations.REVISION_REPORT_SQL),
+    "observation_vintages": (jobs.observation_vintages, history.OBSERVATION_VINTAGES_SQL),
+    "quarantine_observations": (jobs.quarantine_observations, history.QUARANTINE_OBSERVATIONS_SQL),
+    "stream_observations_upsert": (jobs.stream_observations_upsert, observations.UPSERT_OBSERVATIONS_SQL),
+    "stream_ingest_bars": (jobs.stream_ingest_bars, bars.CANONICAL_BARS_SQL),
+    "sheet_by_index": (lambda spark, root: jobs.sheet_by_index(spark, root).withColumn("failed", F.col("error").isNotNull()).drop("error"),
+                       sheets.SHEET_BY_INDEX_SQL),
     "economic_series": (jobs.economic_series, series.ECONOMIC_SERIES_SQL),
     "energy_series": (jobs.energy_series, series.ENERGY_SERIES_SQL),
     "ohlcv_bars": (jobs.ohlcv_bars, series.OHLCV_BARS_SQL),

@@ -121,15 +121,3 @@ def test_catalog_csv_round_trip(spark):
     assert multiset(back) == multiset(cat.select(*blank))
     with pytest.raises(Exception):
         read_catalog_csv(spark, folder + "-missing").count()
-
-
-def test_canonical_table_merge_is_idempotent(spark):
-    table = K.CanonicalTable(spark, tempfile.mkdtemp(prefix="canon-"))
-    pts = L.series_points(spark, ROOT)
-    first = multiset(table.merge(pts.where(F.col("fetched_at") < "2025-06-01")))
-    full = multiset(table.merge(pts))
-    again = multiset(table.merge(pts))
-    from macrotide.operators.observations import upsert_observations
-
-    assert full == again == multiset(upsert_observations(pts))
-    assert table.current_version() == 2 and len(first) <= len(full)

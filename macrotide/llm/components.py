@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.session import fresh_dir
 
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work root and read it back.
@@ -19,6 +21,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python workers in batches of a few megabytes.
+
+    By default a batch has 10,000 rows. Of whole documents that is tens of megabytes, several times over
+    in the words and numbers made from them, and a worker keeps the memory that it once took.
+    """
+    if int(spark.conf.get(BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+
+
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """Point the neighbours of every node at the smallest node around it.
 

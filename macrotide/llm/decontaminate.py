@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.llm.components import written
+from macrotide.llm.components import bounded_batches, written
 from macrotide.llm.words import PUNCTUATION, mix, word_hashes
 
 MASKS = ("11101011", "10001111", "111011001")
@@ -138,6 +138,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     extra columns are ignored; repeated rows are told once.
     """
     spark = documents.sparkSession
+    bounded_batches(spark)
     items = written(benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(_items, _ITEM), "items")
     wanted = items.select("item_id", F.explode("seeds").alias("s")).select("item_id", F.col("s.seed").alias("seed"), F.col("s.at").alias("item_at"))
     low = F.lit(FILTER_SLOTS - 1).cast("long")

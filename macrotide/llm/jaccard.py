@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.llm.components import components, written
+from macrotide.llm.components import bounded_batches, components, written
 from macrotide.llm.words import mix, shingles, word_hashes
 from macrotide.session import bounded_broadcast
 
@@ -35,6 +35,8 @@ COORDINATES = 128
 FREQUENCY_SLOTS = 1 << 18
 #: Members compared with one first member in a task; more are dealt over several tasks.
 MEMBERS_PER_TASK = 500
+#: Members of a cell in one R-tree, entries of one of its boxes, and the count at which a coordinate stops.
+BLOCK, FANOUT, FULL = 2000, 16, 32767
 #: Members drawn from a cell for those that its first set left apart.
 DRAWN = 4
 
@@ -119,7 +121,7 @@ def _describe(size: int, percent: int, frequencies: np.ndarray):
                     new = set_id not in seen  # copies within a task add no cells
                     seen.add(set_id)
                     point = np.bincount((members & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
-                    counts.append(np.minimum(point, 32767).astype(np.int16) if new else None)
+                    counts.append(np.minimum(point, FULL).astype(np.int16) if new else None)
                     held.append(rare_members(members, frequencies, percent) if new else None)
                 rows = batch.slice(start, len(n))
                 yield pa.RecordBatch.from_arrays(
@@ -131,7 +133,7 @@ def _describe(size: int, percent: int, frequencies: np.ndarray):
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every set of a cell with the cell's first set; rows come ordered by cell and set."""
-    last_cell = first_set = None
+    last_cell = first_set = last_set = None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -141,8 +143,8 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not new[0]:
             run = int(np.argmax(new)) if new.any() else len(new)
             first[:run] = first_set
-        last_cell, first_set = cell[-1], first[-1]
-        met = first != held
+        met = (first != held) & (new | np.r_[held[0] != last_set, held[1:] != held[:-1]])  # copies seen by several tasks count once
+        last_cell, first_set, last_set = cell[-1], first[-1], held[-1]
         yield pa.RecordBatch.from_arrays([pa.array(cell[met]), pa.array(first[met]), pa.array(held[met])],
                                          ["cell", "a", "b"])
 
@@ -153,7 +155,7 @@ def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFram
     most = F.aggregate(F.zip_with("c_a", "c_b", lambda x, y: F.least(x, y).cast("long")), F.lit(0).cast("long"),
                        lambda total, x: total + x)
     room = (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
-    full = F.array_max("c_a") == 32767  # counts stop there
+    full = F.array_max("c_a") == FULL  # counts stop there
     return pairs.join(side("a"), "a").join(side("b"), "b").where(room | full).select("a", "b")
 
 
@@ -242,10 +244,71 @@ def _drawn(met: DataFrame, groups: DataFrame) -> DataFrame:
     return _other_groups(pairs)
 
 
-def _apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of a stray with the members of its cells that it is still apart from."""
+class CountTree:
+    """An R-tree over points of group counts. Its boxes need an upper corner only: that bounds what they share with a point."""
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        order = np.argsort(sizes, kind="stable")
+        order = np.concatenate([part[np.lexsort(points[part][:, :4].T)] for part in np.array_split(order, max(1, len(order) // FANOUT**2))])
+        self.order, self.levels = order, [(points[order], sizes[order])]
+        while len(self.levels[-1][0]) > FANOUT:
+            corners, least = self.levels[-1]
+            at = np.arange(0, len(corners), FANOUT)
+            self.levels.append((np.maximum.reduceat(corners, at), np.minimum.reduceat(least, at)))
+
+    def near(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
+        """Points whose summed coordinate minima leave room for the overlap that similar sets need."""
+        found = np.arange(len(self.levels[-1][0]))
+        for depth in range(len(self.levels) - 1, -1, -1):
+            corners, least = self.levels[depth]
+            most = np.minimum(corners[found], point).sum(axis=1, dtype=np.int64)
+            full = point.max() == FULL  # counts stop there
+            found = found[full | ((100 + percent) * most >= percent * (least[found] + size))]
+            if depth:
+                found = (found[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+                found = found[found < len(self.levels[depth - 1][0])]
+        return self.order[found]
+
+
+def _search(percent: int):
+    """Look up strays in the tree of their block; a block's members come ahead of its strays."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, tree = None, [], None
+        for batch in batches:
+            pairs = set()
+            told = [batch.column(c).to_pylist() for c in ("cell", "block", "stray", "set_id", "of", "n_shingles")]
+            counts = batch.column("counts")
+            points = counts.flatten().to_numpy().reshape(-1, COORDINATES)
+            for i, (cell, part, stray, set_id, of, n) in enumerate(zip(*told, strict=True)):
+                if (cell, part) != block:
+                    block, held, tree = (cell, part), [], None
+                if not stray:
+                    held.append((set_id, of, n, points[i].copy()))
+                elif held:
+                    tree = tree or CountTree(np.stack([h[3] for h in held]), np.array([h[2] for h in held], np.int64))
+                    for k in tree.near(points[i], n, percent):
+                        other, of_other = held[k][:2]
+                        if of_other != of:
+                            pairs.add((min(set_id, other), max(set_id, other)))
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+    return run
+
+
+def _apart(met: DataFrame, groups: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a stray with members of its cells that it is still apart from, if their counts leave room for a link.
+
+    A cell's members are cut into blocks, each with an R-tree of their counts, and every stray visits all
+    blocks. Boxes and pairs without room are dropped there, so only pairs worth comparing become rows.
+    """
     strays, members = _strays(met, groups)
-    return _other_groups(strays.join(members, "cell"))
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")) \
+        .join(strays.select("cell").distinct(), "cell")
+    held = members.join(sizes, "cell").select("cell", F.pmod(F.xxhash64("b"), "blocks").cast("int").alias("block"), F.lit(False).alias("stray"),
+                                              F.col("b").alias("set_id"), F.col("of_b").alias("of"))
+    asked = strays.join(sizes, "cell").select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("stray"),
+                                              F.col("s").alias("set_id"), F.col("of_s").alias("of"))
+    rows = held.union(asked).join(points.select("set_id", "n_shingles", "counts"), "set_id")
+    return rows.repartition("cell", "block").sortWithinPartitions("cell", "block", "stray").mapInArrow(_search(percent), _PAIR).distinct()
 
 
 def _other_groups(pairs: DataFrame) -> DataFrame:
@@ -264,7 +327,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shingles and links with nothing. Rows that repeat a doc_id each count; one without a doc_id
     takes its group's smallest, if there is any.
     """
-    spark = documents.sparkSession
+    bounded_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     known = written(texts.mapInArrow(_describe(shingle_words, percent, shingle_frequencies(texts, shingle_words)), _POINTS), "shingle-sets")
     points = known.where("cells is not null").groupBy("set_id").agg(
@@ -272,26 +335,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     cells = known.select(F.explode("cells").alias("cell"), "set_id")
     met = written(cells.repartition("cell").sortWithinPartitions("cell", "set_id").mapInArrow(
         _meet, "cell long, a long, b long"), "cells")
-    links = _linked(spark, met, texts, points, shingle_words, percent)
+    links = _linked(met, texts, points, shingle_words, percent)
+    # Each group's smallest id is worked out on sets, so a group of many documents is no group of many rows.
+    sets = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sets = _labelled(sets, links, "set_id")
+    smallest = sets.groupBy("of_set_id").agg(F.min("doc_id").alias("component_id"))
+    named = sets.join(smallest, "of_set_id").select("set_id", "component_id")
     whole = known.select("doc_id", "n_shingles", "set_id")
-    if links is None:
-        told = whole.withColumn("of_set_id", F.col("set_id"))
-    else:
-        told = _labelled(whole.where("set_id is not null"), links, "set_id")
-    smallest = told.where("set_id is not null").groupBy("of_set_id").agg(F.min("doc_id").alias("component_id"))
-    return told.where("set_id is not null").join(smallest, "of_set_id").select("doc_id", "n_shingles", "component_id").union(
+    return whole.where("set_id is not null").join(named, "set_id").select("doc_id", "n_shingles", "component_id").union(
         whole.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def _linked(spark: SparkSession, met: DataFrame, texts: DataFrame, points: DataFrame, size: int,
-            percent: int) -> DataFrame | None:
-    """Components of the linked sets; None if no two sets share a cell."""
-    pairs = written(_within_bound(met.select("a", "b").distinct(), points, percent), "pairs")
-    if pairs.isEmpty():
-        return None
-    groups = written(components(_verified(pairs, texts, points, size, percent)), "groups")
-    for rest in (_drawn, _apart):
-        pairs = written(_within_bound(rest(met, groups), points, percent), "pairs")
+def _linked(met: DataFrame, texts: DataFrame, points: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components (node, component) of the linked sets.
+
+    Every set is first compared with the first one of each of its cells, then with a few others, then
+    with all that it is still apart from. A round without candidates doesn't end the search.
+    """
+    none = met.sparkSession.createDataFrame([], "node long, component long")
+    rounds = (lambda groups: _within_bound(met.select("a", "b").distinct(), points, percent),
+              lambda groups: _within_bound(_drawn(met, groups), points, percent),
+              lambda groups: _apart(met, groups, points, percent))
+    groups = none
+    for candidates in rounds if not met.isEmpty() else ():
+        pairs = written(candidates(groups), "pairs")
         if not pairs.isEmpty():
             links = _verified(pairs, texts, points, size, percent)
             groups = written(components(links.union(groups.select("node", "component"))), "groups")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotide.llm.components import written
+from macrotide.llm.components import bounded_batches, written
 
 #: Tokens of one sequence.
 WINDOW = 4096
@@ -290,6 +290,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = WIND
     The tokenizer file must be one that splits and lower-cases words as the installed lower-case byte-pair vocabulary
     does and has fewer than 65,536 ids. It is read once and sent to the tasks.
     """
+    bounded_batches(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     tokens = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotide.llm.components import bounded_batches
+
 SPACE = "▁"
 #: A word is a line break, or spaces and what follows them.
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
@@ -250,6 +252,7 @@ def encode(documents: DataFrame, model: Model) -> DataFrame:
 
     Other columns stay, but for an existing ``ids``. With a byte-pair model the ids equal those of the SentencePiece library.
     """
+    bounded_batches(documents.sparkSession)
     documents = documents.drop("ids")
     counted = documents.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counted.where(F.length("word") <= LONGEST_FOLDED).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotide.llm.components import bounded_batches
 from macrotide.llm.words import WHITE_SPACE, hash_words, text_runs
 
 #: Hash groups of byte triples, and of language and source names.
@@ -33,8 +34,9 @@ def text_view(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     counts = np.zeros((rows, TRIPLES))
     if len(data) > 2:
         codes = (data[:-2].astype(np.uint32) * 961 + data[1:-1] * np.uint32(31) + data[2:]) * np.uint32(2654435761) >> np.uint32(24)
-        text = np.repeat(np.arange(rows), np.diff(at))[:-2]
-        counts = np.bincount(text * TRIPLES + codes, minlength=rows * TRIPLES).reshape(rows, TRIPLES)
+        text = np.repeat(np.arange(rows), np.diff(at))
+        whole = text[:-2] == text[2:]  # a triple doesn't reach into the next text
+        counts = np.bincount(text[:-2][whole] * TRIPLES + codes[whole], minlength=rows * TRIPLES).reshape(rows, TRIPLES)
     words, first, _ = hash_words(data, at)
     n = np.diff(first)
     distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(first[:-1], first[1:], strict=True)])
@@ -147,6 +149,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_labelled: int = 8000, most
 
     Both samples go by a hash of the doc_id. Returns None if the labels don't hold both classes.
     """
+    bounded_batches(documents.sparkSession)
     chosen = labels.where("doc_id is not null and quality in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("quality").cast("int").alias("quality")).orderBy(F.xxhash64("doc_id")).limit(most_labelled)
     rows = documents.select(F.col("doc_id").cast("long"), "text", "lang", "source")
@@ -178,6 +181,7 @@ def score_quality(documents: DataFrame, model: CoTrained | None, keep_above: flo
     the four that are added. Null and empty texts are scored by their metadata and an empty text.
     Without a model every document is kept with null scores.
     """
+    bounded_batches(documents.sparkSession)
     names = ("text_score", "metadata_score", "score", "keep")
     documents = documents.drop(*names)
     if model is None:

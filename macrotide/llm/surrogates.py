@@ -12,6 +12,8 @@ and all surrogates are drawn anew if it ever fails.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ ENTITY = "|".join([
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     rf"(?<![\w+-])(?<!\d[.,/])(?:{_NATIONAL})(?![\w-]|[.,/]\d)",
 ])
+#: North American phone numbers, and the country codes that a number may begin with where nothing separates them.
+AMERICAN = r"^(?:\+?1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-]?)\d{3}[ .-]?\d{4}$"
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Every entity has one of these; most texts have none and are passed over quickly.
 HINT = rf"[0-9@=:]|(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
 
@@ -66,14 +71,19 @@ def _permuted(left: Column, right: Column, above: Column, below: Column, seed: C
 
 
 def _digits(entity: Column, seed: Column) -> Column:
-    """Other digits at the same places; a country code and the first digit of a card or national phone number stay."""
-    kept = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|(?!\d{3}-\d{2}-\d{4}$)(?:1[ .-](?=\(?\d{3}[) .-]))?\(?\d)", 0)
+    """Other digits at the same places; a country code and the first digit of a card or national phone number stay.
+
+    A North American number has the same surrogate digits however it is written, with a country code or without.
+    """
+    american = entity.rlike(AMERICAN)
+    kept = F.when(american, F.regexp_extract(entity, r"^(?:\+?1[ .-]?)?\(?\d", 0)).otherwise(F.regexp_extract(entity, rf"^(?:\+\d{{1,3}}(?=[ .(-])|\+{COUNTRY}|(?!\d{{3}}-\d{{2}}-\d{{4}}$)(?:1[ .-](?=\(?\d{{3}}[) .-]))?\(?\d)", 0))
+    told = F.when(american, F.concat(F.lit("1/"), F.right(kept, F.lit(1)))).otherwise(kept)
     rest = F.substring(entity, F.length(kept) + 1, F.length(entity))
     old = F.regexp_replace(rest, r"\D", "")
     half = F.floor(F.length(old) / 2).cast("int")
     power = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
     pair = _permuted(F.substring(old, F.lit(1), half).cast("long"), F.substring(old, half + 1, F.length(old)).cast("long"), power(half),
-                     power(F.length(old) - half), F.concat_ws("/", seed, kept, _text(F.length(old))))
+                     power(F.length(old) - half), F.concat_ws("/", seed, told, _text(F.length(old))))
     new = F.concat(F.lpad(_text(pair.left), half, F.lit("0")), F.lpad(_text(pair.right), F.length(old) - half, F.lit("0")))
     at = lambda i: F.length(F.regexp_replace(F.substring(rest, F.lit(1), i), r"\D", ""))
     put = F.transform(F.sequence(F.lit(1), F.length(rest)), lambda i: F.when(
@@ -111,9 +121,10 @@ def _name(entity: Column, seed: Column) -> Column:
     return F.concat(title, F.when(F.size(names) > 1, F.concat(first, F.lit(" "))).otherwise(""), last, ending)
 
 
-def surrogate(entity: Column, key: str, draw: int = 0) -> Column:
-    """The surrogate of an entity found by ``ENTITY``."""
-    seed = F.lit(f"{key}/{draw}")
+def surrogate(entity: Column, key: str, draws: dict[str, int] | None = None) -> Column:
+    """The surrogate of an entity found by ``ENTITY``; ``draws`` has the entities that aren't drawn for the first time."""
+    again = F.try_element_at(F.from_json(F.lit(json.dumps(draws)), "map<string,int>"), canonical(entity)) if draws else F.lit(0)
+    seed = F.concat_ws("/", F.lit(key), _text(F.coalesce(again, F.lit(0))))
     hashed = F.sha2(F.concat_ws("/", seed, canonical(entity)), 256)
     labelled = F.regexp_extract(entity, rf"^(?i:(?:{LABELS})\s*[=:]\s*[\"']?)", 0)
     size = F.length(entity) - F.length(labelled)
@@ -136,11 +147,22 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike(HINT), found).otherwise(F.array().cast("array<string>"))
 
 
-def clashes(found: DataFrame, key: str, draw: int) -> DataFrame:
-    """Surrogates that stand for more than one of ``found(entity)``, or that are the entity itself."""
-    drawn = found.withColumn("surrogate", surrogate(F.col("entity"), key, draw))
-    told = drawn.groupBy("surrogate").agg(F.min(canonical(F.col("entity"))).alias("low"), F.max(canonical(F.col("entity"))).alias("high"))
-    return told.where("low <> high or low = surrogate")
+def clashes(found: DataFrame, key: str, draws: dict[str, int]) -> DataFrame:
+    """Entities (canonical) of ``found(entity)`` to be drawn again.
+
+    Of several with the same surrogate, one keeps it; one whose surrogate is itself is drawn again.
+    """
+    drawn = found.select(canonical(F.col("entity")).alias("canonical"), surrogate(F.col("entity"), key, draws).alias("surrogate"))
+    kept = drawn.groupBy("surrogate").agg(F.min("canonical").alias("low"), F.max("canonical").alias("high")).where("low <> high or low = surrogate")
+    return drawn.join(kept, "surrogate").where("canonical <> low or canonical = surrogate").select("canonical").distinct()
+
+
+def distinct_draws(found: DataFrame, key: str) -> dict[str, int]:
+    """How often entities had to be drawn again until all surrogates differ; only clashing ones are, so that ends soon."""
+    draws: dict[str, int] = {}
+    while again := [r[0] for r in clashes(found, key, draws).collect()]:
+        draws |= {entity: draws.get(entity, 0) + 1 for entity in again}
+    return draws
 
 
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
@@ -150,12 +172,11 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     table stays empty. Whoever has the key can find an entity's surrogate, so keep it secret.
     """
     found = written(documents.select(F.explode(entities(F.col("text"))).alias("entity")).distinct(), "entities")
-    draw = 0
-    while not clashes(found, key, draw).isEmpty():
-        draw += 1
+    tasks = 4 * documents.sparkSession.sparkContext.defaultParallelism  # an entity is a few bytes but much work
+    draws = distinct_draws(found.repartition(tasks, "entity"), key)
     named = documents.withColumn("n_replaced", entities(F.col("text")))
     between = F.split("text", ENTITY, -1)
-    new = F.concat(F.transform("n_replaced", lambda e: surrogate(e, key, draw)), F.array(F.lit("")))
+    new = F.concat(F.transform("n_replaced", lambda e: surrogate(e, key, draws)), F.array(F.lit("")))
     text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, b)), "")
     return named.withColumn("text", F.when(F.size("n_replaced") > 0, text).otherwise(F.col("text"))).withColumn(
         "n_replaced", F.when(F.col("n_replaced").isNull(), 0).otherwise(F.size("n_replaced")))

@@ -118,6 +118,16 @@ def write_archives(pages: DataFrame, root: str, sample_pages: int = 500) -> Data
     return written(done, "archives")
 
 
+def _next_frame(data: bytes, source) -> bytes:
+    """The archive from the next place on where a frame may start; nothing at its end."""
+    while (at := data.find(FRAME_MAGIC)) < 0:
+        more = source.read(READ_BYTES)
+        if not more:
+            return b""
+        data = data[-3:] + more
+    return data[at:]
+
+
 def _frames(source) -> Iterator[bytes | str]:
     """The content of every frame of an open archive; a message instead of a frame that can't be read."""
     held, unpacker = source.read(8), zstandard.ZstdDecompressor()
@@ -135,7 +145,8 @@ def _frames(source) -> Iterator[bytes | str]:
                 held = frame.unused_data if frame.eof else source.read(READ_BYTES)
         except zstandard.ZstdError as error:
             yield f"unreadable frame: {error}"
-            return
+            held = _next_frame(held[1:], source)
+            continue
         if not frame.eof:
             yield "archive ends within a frame"
             return
@@ -191,7 +202,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     The payload is the body of an HTTP response, or the whole block of other records. A revisit has
     its digest but no payload. ``error`` is null for a sound record. A frame that can't be read
-    gives a row with an error and ends its archive.
+    gives a row with an error, and reading goes on at the next one that can.
     """
     # Names are tiny rows; without a stated number, adaptive execution would put them all in one task.
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -199,9 +210,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def resolved(records: DataFrame) -> DataFrame:
-    """Give every revisit the payload size of the response that it refers to."""
-    sizes = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("n"))
-    return records.join(sizes.dropDuplicates(["refers_to"]), "refers_to", "left").withColumn(
+    """Give every revisit the payload size of the response that it refers to.
+
+    Record ids may repeat; the digest tells which of their payloads is meant.
+    """
+    sizes = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("n"))
+    key = ["refers_to", "payload_digest"]
+    return records.join(sizes.dropDuplicates(key), key, "left").withColumn(
         "payload_bytes", F.coalesce("payload_bytes", "n")).drop("n")
 
 

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from macrotide.llm import jaccard
 from macrotide.llm.jaccard import near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, set_id long"
@@ -57,6 +59,52 @@ def test_groups_equal_those_of_all_pairs(spark, size, percent):
     assert sorted(map(tuple, got.collect())) == brute(rows, size, percent)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_small_tables_lose_no_link(spark, seed):
+    """Few short texts, so that often no first candidate survives the bound."""
+    rng = random.Random(seed)
+    word = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz") * 3
+    base = [word() for _ in range(40)]
+    rows = []
+    for _ in range(19):
+        text = base[:]
+        for _ in range(rng.randrange(4)):
+            text[rng.randrange(40)] = word()
+        rows.append(" ".join(text[rng.randrange(3):]))
+    rows = list(enumerate(rows))
+    assert sorted(map(tuple, near_duplicates(spark.createDataFrame([(i, t, "s", 1) for i, t in rows], SCHEMA), 4, 85).collect())) == brute(rows, 4, 85)
+
+
+def test_texts_just_below_the_threshold_make_few_pairs(spark, monkeypatch):
+    """A large group whose members are all a little too different, and two that aren't."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    base, rows = [word() for _ in range(200)], []
+    for _ in range(300):
+        text = base[:]
+        for k in range(7, 200, 25):
+            text[k] = word()
+        rows.append(" ".join(text))
+    rows.append(rows[0] + " more")
+    rows, compared = list(enumerate(rows)), []
+    verified = jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: (compared.append(pairs.count()), verified(pairs, *rest))[1])
+    monkeypatch.setattr(jaccard, "BLOCK", 50)
+    got = near_duplicates(spark.createDataFrame([(i, t, "s", 1) for i, t in rows], SCHEMA), 4, 85)
+    assert sorted(map(tuple, got.collect())) == brute(rows, 4, 85)
+    assert sum(compared) < 3 * len(rows)
+
+
+def test_tree_finds_all_points_within_the_bound():
+    rng = np.random.default_rng(3)
+    points = rng.poisson(rng.choice([1, 3, 6], (700, 1)), (700, jaccard.COORDINATES)).astype(np.int16)
+    sizes = points.sum(axis=1).astype(np.int64)
+    tree = jaccard.CountTree(points, sizes)
+    for i in range(0, 700, 20):
+        most = np.minimum(points, points[i]).sum(axis=1)
+        assert sorted(tree.near(points[i], sizes[i], 60)) == np.flatnonzero(160 * most >= 60 * (sizes + sizes[i])).tolist()
+
+
 def test_real_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]

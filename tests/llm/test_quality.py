@@ -1,8 +1,11 @@
 """Quality classifier: held-out accuracy, and rows that it must not stumble over."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from macrotide.llm.quality import fit, score_quality
+from macrotide.llm.quality import fit, score_quality, text_view
+from macrotide.llm.words import text_bytes
 
 
 def test_held_out_accuracy(spark, most_tables):
@@ -30,3 +33,11 @@ def test_without_labels_all_are_kept(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
     for few in (labels.limit(0), labels.where("quality = 1")):
         assert score_quality(docs, fit(docs, few)).where("keep").count() == docs.count()
+
+
+def test_a_text_is_described_the_same_beside_any_others():
+    texts = ["one word", "", "ab", "another text, a longer one", "é", "xyz"]
+    told = {t: text_view(*text_bytes(pa.array([t])))[0] for t in texts}
+    for order in (texts, texts[::-1]):
+        for text, row in zip(order, text_view(*text_bytes(pa.array(order))), strict=True):
+            assert np.allclose(row, told[text])

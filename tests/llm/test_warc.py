@@ -2,7 +2,7 @@
 
 import zstandard
 
-from macrotide.llm.warc import DICTIONARY_FRAME, base32_sha1, read_archives, record, train_dictionary, write_archives
+from macrotide.llm.warc import DICTIONARY_FRAME, base32_sha1, read_archives, record, resolved, train_dictionary, write_archives
 from macrotide.session import fresh_dir
 
 SCHEMA = "page_id long, url string, html string, archive string"
@@ -46,3 +46,22 @@ def test_faults_are_told(spark, tmp_path):
     assert faults[0] is None and bytes(got[0]["payload"]) == b"text"
     for fault, word in zip(faults[1:], ("Content-Length", "digest", "warc-date", "not a WARC", "frame"), strict=True):
         assert word in fault
+
+
+def test_reading_goes_on_after_a_broken_frame(spark, tmp_path):
+    texts = [b"text %d " % i * 50 for i in range(5)]
+    made = [record(f"<{i}>", "u", text, base32_sha1(text), None, "2026-01-01T00:00:00Z") for i, text in enumerate(texts)]
+    frames = [zstandard.ZstdCompressor(write_checksum=True).compress(r) for r in made]
+    frames[1] = frames[1][:-6] + bytes(6)  # made up: damaged at its end
+    frames[3] = frames[3][:20]
+    (tmp_path / "b.warc.zst").write_bytes(b"".join(frames))
+    got = read_archives(spark.createDataFrame([(str(tmp_path / "b.warc.zst"),)], "archive string")).collect()
+    assert [r["record_id"] for r in got if r["error"] is None] == ["<0>", "<2>", "<4>"]
+    assert sum("frame" in (r["error"] or "") for r in got) >= 2
+
+
+def test_revisits_of_a_repeated_id_keep_their_own_size(spark):
+    rows = [(9, "u", "four", None), (9, "v", "eight888", None), (1, "u", "four", None), (2, "u", "eight888", None)]
+    records = resolved(read_archives(write_archives(spark.createDataFrame(rows, SCHEMA), fresh_dir(spark, "warc")))).collect()
+    assert sorted((r["record_id"], r["payload_bytes"]) for r in records) == [
+        ("<urn:page:1>", 4), ("<urn:page:2>", 8), ("<urn:page:9>", 4), ("<urn:page:9>", 8)]

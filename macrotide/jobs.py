@@ -403,6 +403,13 @@ def monthly_panel(spark, root):
     return CB.monthly_panel(CB.combine_sources(_landed(spark, root), AS_OF))
 
 
+def seasonal_adjustment(spark, root):
+    """Economic and energy series by month, without their yearly pattern."""
+    landed = _landed(spark, root)
+    narrow = S.extract_narrow(landed.catalog, landed.points, ["fred", "eia"], AS_OF)
+    return CB.seasonal_adjustment(CB.monthly_panel(narrow.select("source", F.col("series_id").alias("symbol"), F.lit("value").alias("metric"), "date", "value")))
+
+
 def run_summary(spark, root):
     return CB.run_summary(CB.combine_sources(_landed(spark, root), AS_OF))
 

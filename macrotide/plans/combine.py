@@ -126,3 +126,25 @@ def monthly_panel(obs: DataFrame) -> DataFrame:
     )
     year_before = Window.partitionBy("source", "symbol", "metric").orderBy("n").rangeBetween(-12, -12)
     return months.withColumn("year_ago", F.max("value").over(year_before)).withColumn("change", F.col("value") - F.col("year_ago")).drop("n")
+
+
+def seasonal_adjustment(panel: DataFrame) -> DataFrame:
+    """Monthly series without their yearly pattern, from the rows of :func:`monthly_panel`.
+
+    The trend of a month is the centred mean of a year (half of the months six away, all between them). A
+    calendar month's factor is its mean distance from the trend over all years, less the mean of the twelve
+    factors, so the factors of a year add up to zero. Series without a factor for every calendar month, such
+    as short or quarterly ones, are left out. Windows hold the months of one series.
+    """
+    series = ["source", "symbol", "metric"]
+    rows = panel.select(*series, "month", "value", (F.year("month") * 12 + F.month("month")).alias("n"))
+    near = Window.partitionBy(*series).orderBy("n")
+    inner, outer = near.rangeBetween(-5, 5), near.rangeBetween(-6, 6)
+    # the thirteen months are summed twice, so that the two outer ones count half
+    trend = F.when(F.count("value").over(outer) == 13, (F.sum("value").over(inner) + F.sum("value").over(outer)) / 24)
+    told = rows.withColumn("trend", trend)
+    raw = told.groupBy(*series, F.month("month").alias("calendar")).agg(F.avg(F.col("value") - F.col("trend")).alias("raw")).where("raw IS NOT NULL")
+    whole = Window.partitionBy(*series)
+    factors = raw.select(*series, "calendar", (F.col("raw") - F.avg("raw").over(whole)).alias("seasonal"), F.count("*").over(whole).alias("k")).where("k = 12")
+    return told.withColumn("calendar", F.month("month")).join(factors, [*series, "calendar"]).select(
+        "source", "symbol", "month", "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted"))

@@ -10,8 +10,7 @@ from macrotide.operators.history import observation_vintages, sorted_points
 from macrotide.operators.observations import clean_points
 from macrotide.operators.reshape import infer_series_columns
 from macrotide.operators.sheets import sheet_by_index
-from macrotide.plans.combine import OBS_COLUMNS, combine_sources, monthly_panel
-from macrotide.plans.combine import Landed
+from macrotide.plans.combine import Landed, combine_sources, monthly_panel
 
 POINTS = "series_id string, source string, obs_date string, value string, run_id long, fetched_at timestamp"
 
@@ -63,11 +62,29 @@ def test_monthly_panel_fills_nothing(spark):
     rows = [("s", "a", "m", date(2023, 2, 28), 1.0), ("s", "a", "m", date(2024, 2, 1), 2.0), ("s", "a", "m", date(2024, 2, 29), 3.0),
             ("s", "a", "m", date(2024, 2, 29), 4.0), ("s", "a", "m", date(2024, 3, 1), None), ("s", "a", "m", None, 9.0), ("s", "b", "m", date(2024, 2, 1), 5.0)]
     got = monthly_panel(spark.createDataFrame(rows, "source string, symbol string, metric string, date date, value double")).orderBy("symbol", "month").collect()
-    assert OBS_COLUMNS and [tuple(r)[3:] for r in got] == [
+    assert [tuple(r)[3:] for r in got] == [
         (date(2023, 2, 28), date(2023, 2, 28), 1.0, 1, None, None), (date(2024, 2, 29), date(2024, 2, 29), 4.0, 2, 1.0, 3.0),
         (date(2024, 2, 29), date(2024, 2, 1), 5.0, 1, None, None)]
 
 
+def test_seasonal_adjustment_against_plain_sums(spark, sf_small):
+    landed = Landed.read(spark, sf_small)
+    panel = monthly_panel(combine_sources(landed).where("source IN ('fred', 'eia')")).toPandas()
+    want = {}
+    for (source, symbol), rows in panel.groupby(["source", "symbol"]):
+        x = {(m.year * 12 + m.month): v for m, v in zip(rows["month"], rows["value"])}
+        trend = {n: (x[n - 6] / 2 + sum(x[n + k] for k in range(-5, 6)) + x[n + 6] / 2) / 12 for n in x if all(n + k in x for k in range(-6, 7))}
+        raw = {c: [x[n] - t for n, t in trend.items() if n % 12 == c] for c in range(12)}
+        if all(raw.values()):
+            raw = {c: sum(r) / len(r) for c, r in raw.items()}
+            mean, size = sum(raw.values()) / 12, max(map(abs, x.values()))
+            want |= {(source, symbol, n): (x[n], trend.get(n), raw[n % 12] - mean, x[n] - raw[n % 12] + mean, size) for n in x}
+    got = {(r["source"], r["symbol"], r["month"].year * 12 + r["month"].month): tuple(r)[3:] for r in jobs.seasonal_adjustment(spark, sf_small).collect()}
+    assert got.keys() == want.keys() and len(got) > 100
+    for key, (*told, size) in want.items():
+        assert all((a is None) == (b is None) and (a is None or abs(a - b) <= 1e-9 * size) for a, b in zip(got[key], told, strict=True))
+
+
 def test_vendor_columns_are_told_by_name_and_type(spark):
     quantity = spark.createDataFrame([(7, "index", "01/31/2024", 1.5), (7, "index", "?", None)], "Series_ID int, Units string, Period string, Quantity double")
     assert [tuple(r) for r in infer_series_columns(quantity, "x").collect()] == [(date(2024, 1, 31), 7, 1.5), (None, 7, None)]

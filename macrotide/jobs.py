@@ -394,6 +394,11 @@ def combine_sources(spark, root):
     return CB.combine_sources(_landed(spark, root), AS_OF)
 
 
+def canonical_observations(spark, root):
+    """The one table that users query, written as a snapshot and published as its latest."""
+    return PB.publish(spark, CB.canonical_observations(_landed(spark, root), AS_OF), "canonical")
+
+
 def latest_values(spark, root):
     return CB.latest_values(CB.combine_sources(_landed(spark, root), AS_OF))
 

@@ -31,11 +31,12 @@ NARROW_COLUMNS = ["date", "series_id", "value"]
 
 
 def extract_narrow(cat: DataFrame, points: DataFrame, sources: list[str],
-                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                   as_of: str = DEFAULT_AS_OF, *keep: str) -> DataFrame:
     """Requested series of narrow collectors (fred, eia) from each start to ``as_of``.
 
     All listed sources share one scan. Rows are joined to the requested series first, so dates and
-    values are parsed for those only. Columns: source, date, series_id, value.
+    values are parsed for those only. Columns: source, date, series_id, value and those of the newest
+    fetch named in ``keep`` (run_id, fetched_at).
     """
     req = bounded_broadcast(requested_by(cat, sources).withColumnRenamed("source", "req_source"))
     landed = spread(points)
@@ -43,7 +44,7 @@ def extract_narrow(cat: DataFrame, points: DataFrame, sources: list[str],
     window = (F.col("date") >= F.col("start")) & (F.col("date") <= F.lit(as_of).cast("date"))
     picked = readable_points(landed.join(req, on), "start").where(window)
     return newest_fetch(points_as_candidates(picked)).select(
-        "source", "date", F.col("symbol").alias("series_id"), "value"
+        "source", "date", F.col("symbol").alias("series_id"), "value", *keep
     )
 
 
@@ -55,8 +56,8 @@ def energy_series(cat: DataFrame, points: DataFrame, as_of: str = DEFAULT_AS_OF)
     return extract_narrow(cat, points, ["eia"], as_of).drop("source")
 
 
-def ohlcv_bars(cat: DataFrame, bars: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One daily bar per requested yahoo symbol and UTC date, newest fetch winning."""
+def ohlcv_bars(cat: DataFrame, bars: DataFrame, as_of: str = DEFAULT_AS_OF, *keep: str) -> DataFrame:
+    """One daily bar per requested yahoo symbol and UTC date, newest fetch winning (``keep`` as above)."""
     req = bounded_broadcast(requested_symbols(cat, "yahoo")).withColumnRenamed("symbol", "req_symbol")
     measures = [nan_to_null(F.col(c)).alias(c) for c in ("open", "high", "low", "close", "adj_close")]
     rows = bars.join(req, bars["symbol"] == req["req_symbol"]).select(
@@ -71,7 +72,7 @@ def ohlcv_bars(cat: DataFrame, bars: DataFrame, as_of: str = DEFAULT_AS_OF) -> D
         rows.where(any_measure & window)
         .groupBy("symbol", "date")
         .agg(best)
-        .select("date", "symbol", *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS[2:]])
+        .select("date", "symbol", *[F.col(f"w.{c}").alias(c) for c in [*BAR_COLUMNS[2:], *keep]])
     )
 
 

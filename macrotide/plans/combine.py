@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macrotide.operators.bars import melt_long
 from macrotide.operators.series import DEFAULT_AS_OF, economic_series, energy_series, extract_narrow, ohlcv_bars
-from macrotide.plans.reports import annual_indicator, earnings_combined, margin_statistics, rig_counts
+from macrotide.plans.reports import annual_indicator, earnings_combined, margin_statistics, report_rows, rig_counts
 from macrotide.plans.volumes import clearing_volumes
 
 OBS_COLUMNS = ["source", "symbol", "metric", "date", "value"]
@@ -81,6 +81,28 @@ def combine_sources(landed: Landed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return out
 
 
+def canonical_observations(landed: Landed, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One value per series and date over all sources: the one that landed last, with the time of its landing.
+
+    That is the fetch of a series, bar or page, and the file time of a workbook (null, the oldest, if it isn't
+    listed). Ties go to the larger file or page, then to the larger value. So a newer workbook replaces
+    only the dates for which it has a number.
+    """
+    key = ["source", "symbol", "metric", "date"]
+    none = F.lit(None).cast("bigint").alias("origin")
+    narrow = extract_narrow(landed.catalog, landed.points, ["fred", "eia"], as_of, "fetched_at").select(
+        "source", F.col("series_id").alias("symbol"), F.lit("value").alias("metric"), "date", "value", F.col("fetched_at").alias("landed_at"), none)
+    bars = melt_long(ohlcv_bars(landed.catalog, landed.bars, as_of, "fetched_at"), ["symbol", "date", "fetched_at"], BAR_METRICS).select(
+        F.lit("yahoo").alias("source"), "symbol", "metric", "date", "value", F.col("fetched_at").alias("landed_at"), none)
+    pages = clearing_volumes(landed.pages, with_month=True).select(
+        F.lit("occ").alias("source"), "symbol", "metric", "date", "value", F.col("fetched_at").alias("landed_at"), F.col("page_id").alias("origin"))
+    times = landed.files.groupBy("file_id").agg(F.max("modified_at").alias("landed_at"))
+    reports = report_rows(landed.cells, landed.files).join(times, "file_id", "left").select(*key, "value", "landed_at", F.col("file_id").alias("origin"))
+    rows = narrow.unionByName(bars).unionByName(pages).unionByName(reports)
+    rows = rows.where(F.col("date").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
+    return rows.groupBy(*key).agg(F.max(F.struct("landed_at", "origin", "value")).alias("w")).select(*key, F.col("w.value").alias("value"), "w.landed_at")
+
+
 def latest_values(obs: DataFrame) -> DataFrame:
     """Latest date and value per (source, symbol, metric); on a date tie the larger value wins."""
     return (

@@ -101,3 +101,19 @@ def test_one_misfit_does_not_stop_other_workbooks(spark):
     assert [r["file_id"] for r in got if r["error"] is not None] == [2, 3, 4]
     assert sheet_by_index(df, 0, ["a", "b"], header=False).where(F.col("error").isNull()).count() == 7
     assert sheet_by_index(df, 0, ["a", "b"], skip=2).where("error IS NOT NULL").count() == 4
+
+
+def test_last_landing_wins_over_all_sources(spark, sf_tiny):
+    landed = Landed.read(spark, sf_tiny)
+    key = ["source", "symbol", "metric", "date"]
+    got = jobs.canonical_observations(spark, sf_tiny).toPandas()
+    every = combine_sources(landed).toPandas().dropna(subset=["date", "value"])
+    assert list(got.columns) == [*key, "value", "landed_at"] and not got.duplicated(key).any()
+    assert set(map(tuple, got[key].values)) == set(map(tuple, every[key].values))
+    assert set(map(tuple, got[[*key, "value"]].values)) <= set(map(tuple, every[[*key, "value"]].values))
+    times = landed.files.toPandas().set_index("file_id")["modified_at"]
+    rigs = jobs.rig_counts(spark, sf_tiny).toPandas().dropna(subset=["date", "value"])
+    rigs["landed_at"] = rigs["file_id"].map(times)
+    want = rigs.sort_values(["landed_at", "file_id", "value"], na_position="first").groupby(["symbol", "date"]).last()
+    mine = got[got["source"] == "baker"].set_index(["symbol", "date"]).sort_index()
+    assert len(want) > 10 and (mine["value"] == want["value"]).all() and (mine["landed_at"] == want["landed_at"]).all()

@@ -1,12 +1,15 @@
 """Document probabilities under a class-based bigram model (Brown clustering by exchange).
 
 Every word belongs to a class; a text's probability is the product, over its words and its end, of
-the class transition and of the word within its class. The most frequent words and, for all other
-words, groups of equal endings are the units that the exchange algorithm moves between classes until
-the training text becomes no more probable. So every word has a learned class, seen or not.
-
-All counts cover all training documents. Only three tables of fixed size reach the driver or a
-broadcast: the unit bigrams, the class tables and the counts of the most frequent words. The counts
+the class transition and of the word within its class. The classes are learned in two steps. First the
+exchange algorithm moves the most frequent words and, for all other words, groups of equal endings
+between classes until the training text becomes no more probable. Then Spark counts the classes
+around each further word, and the word moves to the class that makes its neighbours most probable.
+Words too rare to have a place among the known ones say little by their neighbours; they and words
+not seen in training keep the class of their ending.
+
+All counts cover all training documents. Only tables of fixed size reach the driver or a broadcast:
+the unit bigrams, the class tables, and the counts and classes of the most frequent words. The counts
 of rarer words are joined.
 """
 
@@ -21,25 +24,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.llm.components import written
-from macrotide.llm.words import hash_words, mix, text_runs
+from macrotide.llm.words import WHITE_SPACE, hash_words, mix, text_runs
 
-#: Words that are clustered on their own, groups of endings for the rest, and classes.
+#: Words that are exchanged one by one, groups of endings for the rest, and classes.
 HEAD_WORDS, ENDINGS, CLASSES = 1000, 256, 48
-#: Words whose counts every task holds; the others' counts are joined.
+#: Words whose counts and classes every task holds; the others' counts are joined.
 KNOWN_WORDS = 200_000
+#: How often the known words are moved to the best class by their neighbours.
+MOVES = 2
 #: Added to every class transition.
 SMOOTHING = 0.5
 #: Stands for the end of a text among the words.
 END = np.uint64(0x6A09E667F3BCC908)
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"): ord("Z") + 1] += np.uint64(32)
+_BEFORE = np.where(WHITE_SPACE, np.uint64(0), _LOWER)
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (index of the first text, tokens, endings, offsets per text); every text closes with END."""
     for start, data, at in text_runs(texts):
         hashes, offsets, last = hash_words(data, at)
-        ending = _LOWER[data[last - 1]] + (_LOWER[data[np.maximum(last - 2, 0)]] << np.uint64(8))
+        before = np.where(np.isin(last - 1, at), 0, _BEFORE[data[np.maximum(last - 2, 0)]])  # 0 if the word is one byte long
+        ending = _LOWER[data[last - 1]] + (before << np.uint64(8))
         ending = (mix(ending) % np.uint64(ENDINGS)).astype(np.int64)
         yield start, np.insert(hashes, offsets[1:], END), np.insert(ending, offsets[1:], 0), offsets + np.arange(len(offsets))
 
@@ -141,65 +148,140 @@ def exchange(pairs: np.ndarray, classes: int, turns: int = 12) -> np.ndarray:
     return of
 
 
+def _classes_of(found: np.ndarray, ending: np.ndarray, known: np.ndarray, classes: np.ndarray, by_ending: np.ndarray) -> np.ndarray:
+    """Class of every token; that of END is 0."""
+    of = _lookup(known, classes, found, by_ending[ending])
+    of[found == END] = 0
+    return of
+
+
+def _count_neighbours(known: np.ndarray, classes: np.ndarray, by_ending: np.ndarray, fixed: np.ndarray | None) -> Callable:
+    """Class bigrams (word -1) and, for each known word that isn't fixed, the classes after and before it.
+
+    Context c stands for class c after the word, CLASSES + c for class c before it. Without ``fixed``
+    only the bigrams are counted.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 2 * CLASSES
+        counts = np.zeros(0 if fixed is None else len(known) * width, np.int32)
+        table = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for _, found, ending, _ in tokens(batch.column("text")):
+                of = _classes_of(found, ending, known, classes, by_ending)
+                before = np.r_[0, of[:-1]]  # a text starts after an end
+                table += np.bincount(before * CLASSES + of, minlength=len(table))
+                if fixed is not None and len(known):
+                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                    free = np.flatnonzero((known[at] == found) & ~fixed[at])  # never the last token, an end
+                    key, n = np.unique(np.r_[at[free] * width + of[np.minimum(free + 1, len(of) - 1)], at[free] * width + CLASSES + before[free]], return_counts=True)
+                    counts[key] += n.astype(np.int32)
+        kept = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kept), -1)), pa.array(kept), pa.array(table[kept])], ["word", "context", "n"])
+        kept = np.flatnonzero(counts)
+        for some in (kept[k: k + 50_000] for k in range(0, len(kept), 50_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(some // width), pa.array(some % width), pa.array(counts[some].astype(np.int64))], ["word", "context", "n"])
+    return run
+
+
+def best_classes(around: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The most probable class of each word, by the counts of classes after and before it (one row per word).
+
+    ``table`` holds the smoothed class bigrams. Class 0 is for ends alone.
+    """
+    log, size = np.log(table), np.log(table.sum(axis=1))
+    after, before = around[:, :len(table)], around[:, len(table):]
+    score = after @ log.T + before @ log - (after.sum(axis=1) + before.sum(axis=1))[:, None] * size
+    score[:, 0] = -np.inf
+    return score.argmax(axis=1)
+
+
+def _move(table: np.ndarray) -> Callable:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("around")
+            around = np.zeros((batch.num_rows, 2 * CLASSES))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+            around[row, lists.flatten().field("context").to_numpy()] = lists.flatten().field("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best_classes(around, table))], ["word", "class"])
+    return run
+
+
+def _class_table(counted: DataFrame) -> np.ndarray:
+    rows = counted.where("word = -1").groupBy("context").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(CLASSES * CLASSES)
+    table[rows["context"].to_numpy(np.int64)] = rows["n"]
+    return table.reshape(CLASSES, CLASSES)
+
+
 @dataclass
 class Model:
-    """Class tables and the counts of frequent words; ``vocabulary`` holds all counts."""
+    """Class tables, and the counts and classes of frequent words; ``vocabulary`` holds all counts."""
 
     vocabulary: DataFrame
     total: int
     distinct: int
-    head: np.ndarray
+    known: np.ndarray
+    counts: np.ndarray
     classes: np.ndarray
+    by_ending: np.ndarray
     transition: np.ndarray
     within: np.ndarray
-    known: np.ndarray
-    counts: np.ndarray
 
 
-def fit(texts: DataFrame) -> Model:
+def fit(texts: DataFrame, moves: int = MOVES) -> Model:
     """Learn the model from column ``text``."""
-    counted = texts.select("text").mapInArrow(_count_words, "word long, n long, ending long")
+    texts = texts.select("text")
+    counted = texts.mapInArrow(_count_words, "word long, n long, ending long")
     vocabulary = written(counted.groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")), "vocabulary")
     sums = vocabulary.agg(F.sum("n"), F.count("*")).first()
-    end = int(END.view(np.int64))
     frequent = vocabulary.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    known, counts = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+    column = lambda name: frequent[name].to_numpy(np.int64)
+    known = column("word").view(np.uint64)
     head = np.sort(known[known != END][:HEAD_WORDS])
+    order = np.argsort(known)
+    known, counts, endings = known[order], column("n")[order], column("ending")[order]
+
     total = 1 + len(head) + ENDINGS
-    found = texts.select("text").mapInArrow(_count_pairs(head), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(_count_pairs(head), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(total * total)
     pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    pairs = pairs.reshape(total, total)
-    classes = exchange(pairs, CLASSES)
-    member = np.zeros((total, CLASSES))
-    member[np.arange(total), classes] = 1
-    table = member.T @ pairs @ member + SMOOTHING
-    own = [int(x) for x in head.view(np.int64)] + [end]
+    units = exchange(pairs.reshape(total, total), CLASSES)
+    units[1:][units[1:] < 0] = 1  # an ending that no training word has
+    by_ending = units[1 + len(head):]
+    classes = _lookup(head, units[1: 1 + len(head)], known, by_ending[endings])
+    classes[known == END] = 0
+
+    fixed = np.isin(known, head) | (known == END)
+    around = F.collect_list(F.struct("context", "n")).alias("around")
+    for _ in range(moves):
+        counted = written(texts.mapInArrow(_count_neighbours(known, classes, by_ending, fixed), "word long, context long, n long"), "neighbours")
+        by_word = counted.where("word >= 0").repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word").agg(around)
+        moved = by_word.mapInArrow(_move(_class_table(counted) + SMOOTHING), "word long, class long").toPandas()
+        classes[moved["word"].to_numpy(np.int64)] = moved["class"]
+    table = _class_table(texts.mapInArrow(_count_neighbours(known, classes, by_ending, None), "word long, context long, n long"))
+
+    rest = np.zeros(ENDINGS)  # distinct words that have their ending's class
     rare = vocabulary.groupBy("ending").agg(F.count("*").alias("v")).toPandas()
-    distinct = np.r_[np.ones(1 + len(head)), np.zeros(ENDINGS)]
-    distinct[1 + len(head) + rare["ending"].to_numpy(np.int64)] = rare["v"]
-    for ending in vocabulary.where(F.col("word").isin(own)).select("ending").toPandas()["ending"]:
-        distinct[1 + len(head) + int(ending)] -= 1
-    room = member.T @ (pairs.sum(axis=0) + distinct) + 1  # a word not seen in training has one place in each class
-    order = np.argsort(known)
-    return Model(vocabulary, sums[0] or 0, sums[1], head, classes, np.log10(table / table.sum(axis=1, keepdims=True)), np.log10(room),
-                 known[order], counts[order])
+    rest[rare["ending"].to_numpy(np.int64)] = rare["v"]
+    rest -= np.bincount(endings, minlength=ENDINGS)
+    distinct = np.bincount(classes, minlength=CLASSES) + np.bincount(by_ending, rest, CLASSES)
+    room = table.sum(axis=0) + distinct + 1  # a word not seen in training has one place in each class
+    table += SMOOTHING
+    return Model(vocabulary, sums[0] or 0, sums[1], known, counts, classes, by_ending,
+                 np.log10(table / table.sum(axis=1, keepdims=True)), np.log10(room))
 
 
 _PARTS = ("doc_id long, held_out boolean, n_tokens long, n_known long, counted double, classed double, rare array<long>")
 
 
 def _score(model: Model) -> Callable:
-    head, classes, transition, within, known, counts = (
-        model.head, model.classes, model.transition, model.within, model.known, model.counts)
-    units, logs = np.arange(1, len(head) + 1), np.log10(counts + 1.0)
+    known, classes, by_ending, transition, within = model.known, model.classes, model.by_ending, model.transition, model.within
+    logs = np.log10(model.counts + 1.0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, found, ending, at in tokens(batch.column("text")):
-                unit = _lookup(head, units, found, 1 + len(head) + ending)
-                unit[found == END] = 0
-                of = classes[unit]
+                of = _classes_of(found, ending, known, classes, by_ending)
                 log = _lookup(known, logs, found, -1.0)
                 rare = log < 0
                 log[rare] = 0
@@ -218,7 +300,8 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
     """Log10 probabilities of ``documents(doc_id, text, held_out)``, by the model and by word counts alone.
 
     ``base_score`` takes every word on its own with one added to each count. Null and empty texts
-    consist of their end. Repeated rows are scored one by one.
+    consist of their end. Repeated rows are scored one by one; extra columns are ignored; an empty
+    table has no scores.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(_score(model), _PARTS)
     rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "scored")

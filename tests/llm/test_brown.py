@@ -6,8 +6,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from macrotide.llm.brown import exchange, score_held_out
+from macrotide.llm.brown import CLASSES, best_classes, exchange, fit, score_documents, score_held_out
 
 SCHEMA = "doc_id long, text string, n long, word string"
 
@@ -53,3 +54,38 @@ def test_exchange_finds_alternating_classes():
         pairs[b, rng.randrange(1, 11)] += 1
     of = exchange(pairs, 3)  # one class is for ends
     assert len(set(of[1:11])) == len(set(of[11:])) == 1 and of[1] != of[11]
+
+
+def test_words_outside_the_head_get_the_class_of_their_neighbours(spark, monkeypatch):
+    import macrotide.llm.brown as brown
+
+    monkeypatch.setattr(brown, "HEAD_WORDS", 20)
+    rng = random.Random(5)
+    # Made-up words of two kinds that always alternate; their endings tell nothing.
+    kinds = [[f"{kind}{k}{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}" for k in range(300)] for kind in "pq"]
+    pick = lambda words: words[min(int(rng.paretovariate(0.6)) - 1, 299)]
+    rows = [(i, " ".join(pick(kinds[k % 2]) for k in range(60)), 1, "w") for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("held_out", F.col("doc_id") % 5 == 0)
+    train = docs.where("not held_out")
+    total = lambda moves: score_documents(docs, fit(train, moves)).where("held_out").agg(F.sum("score")).first()[0]
+    assert total(2) > total(0) + 500
+
+
+def test_best_class_against_every_choice():
+    rng = np.random.default_rng(3)
+    table, around = rng.integers(1, 90, (CLASSES, CLASSES)) + 0.5, rng.integers(0, 4, (30, 2 * CLASSES))
+    for row, got in zip(around, best_classes(around, table), strict=True):
+        n = np.log(table.sum(axis=1))
+        said = [sum(row[c] * (math.log(table[k, c]) - n[k]) + row[CLASSES + c] * (math.log(table[c, k]) - n[k]) for c in range(CLASSES)) for k in range(1, CLASSES)]
+        assert got == 1 + int(np.argmax(said))
+
+
+def test_scores_are_probabilities(spark):
+    words = [(0, "a b a c"), (3, "b a"), (4, "c b a")]
+    train = spark.createDataFrame([(*r, 1, "w") for r in words], SCHEMA)
+    model = fit(train)
+    # Every step's choices, an unseen word in each class included, sum to one.
+    step = 10 ** model.transition
+    assert np.allclose(step.sum(axis=1), 1)
+    held = np.bincount(model.classes, model.counts + 1, CLASSES) + 1
+    assert np.allclose(held, 10 ** model.within)

@@ -148,13 +148,6 @@ def exchange(pairs: np.ndarray, classes: int, turns: int = 12) -> np.ndarray:
     return of
 
 
-def _classes_of(found: np.ndarray, ending: np.ndarray, known: np.ndarray, classes: np.ndarray, by_ending: np.ndarray) -> np.ndarray:
-    """Class of every token; that of END is 0."""
-    of = _lookup(known, classes, found, by_ending[ending])
-    of[found == END] = 0
-    return of
-
-
 def _count_neighbours(known: np.ndarray, classes: np.ndarray, by_ending: np.ndarray, fixed: np.ndarray | None) -> Callable:
     """Class bigrams (word -1) and, for each known word that isn't fixed, the classes after and before it.
 
@@ -167,14 +160,16 @@ def _count_neighbours(known: np.ndarray, classes: np.ndarray, by_ending: np.ndar
         table = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
             for _, found, ending, _ in tokens(batch.column("text")):
-                of = _classes_of(found, ending, known, classes, by_ending)
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                held = known[at] == found
+                of = np.where(held, classes[at], by_ending[ending])
+                of[found == END] = 0
                 before = np.r_[0, of[:-1]]  # a text starts after an end
                 table += np.bincount(before * CLASSES + of, minlength=len(table))
-                if fixed is not None and len(known):
-                    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    free = np.flatnonzero((known[at] == found) & ~fixed[at])  # never the last token, an end
-                    key, n = np.unique(np.r_[at[free] * width + of[np.minimum(free + 1, len(of) - 1)], at[free] * width + CLASSES + before[free]], return_counts=True)
-                    counts[key] += n.astype(np.int32)
+                if fixed is not None:
+                    free = np.flatnonzero(held & ~fixed[at])  # never the last token, an end
+                    np.add.at(counts, at[free] * width + of[free + 1], 1)
+                    np.add.at(counts, at[free] * width + CLASSES + before[free], 1)
         kept = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kept), -1)), pa.array(kept), pa.array(table[kept])], ["word", "context", "n"])
         kept = np.flatnonzero(counts)
@@ -213,6 +208,15 @@ def _class_table(counted: DataFrame) -> np.ndarray:
     return table.reshape(CLASSES, CLASSES)
 
 
+def _frequent(vocabulary: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, ``most`` at the most; words of about the same count are in or out together."""
+    step = F.greatest(F.lit(0), F.floor(F.log2("n")).cast("int") - 9)
+    rounded = F.col("n") - F.col("n") % F.pow(F.lit(2), step).cast("long")  # to ten binary digits, so the table stays small
+    sizes = vocabulary.groupBy(rounded.alias("n")).count().toPandas().sort_values("n", ascending=False)
+    fitting = sizes["n"][sizes["count"].cumsum() <= most]
+    return vocabulary.where(F.col("n") >= int(fitting.min())) if len(fitting) else vocabulary.limit(0)
+
+
 @dataclass
 class Model:
     """Class tables, and the counts and classes of frequent words; ``vocabulary`` holds all counts."""
@@ -234,9 +238,9 @@ def fit(texts: DataFrame, moves: int = MOVES) -> Model:
     counted = texts.mapInArrow(_count_words, "word long, n long, ending long")
     vocabulary = written(counted.groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")), "vocabulary")
     sums = vocabulary.agg(F.sum("n"), F.count("*")).first()
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    frequent = _frequent(vocabulary, KNOWN_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
     column = lambda name: frequent[name].to_numpy(np.int64)
-    known = column("word").view(np.uint64)
+    known = column("word").view(np.uint64)  # holds END, unless there is no text
     head = np.sort(known[known != END][:HEAD_WORDS])
     order = np.argsort(known)
     known, counts, endings = known[order], column("n")[order], column("ending")[order]
@@ -281,7 +285,8 @@ def _score(model: Model) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, found, ending, at in tokens(batch.column("text")):
-                of = _classes_of(found, ending, known, classes, by_ending)
+                of = _lookup(known, classes, found, by_ending[ending])
+                of[found == END] = 0
                 log = _lookup(known, logs, found, -1.0)
                 rare = log < 0
                 log[rare] = 0

@@ -168,8 +168,8 @@ def _count_neighbours(known: np.ndarray, classes: np.ndarray, by_ending: np.ndar
                 table += np.bincount(before * CLASSES + of, minlength=len(table))
                 if fixed is not None:
                     free = np.flatnonzero(held & ~fixed[at])  # never the last token, an end
-                    np.add.at(counts, at[free] * width + of[free + 1], 1)
-                    np.add.at(counts, at[free] * width + CLASSES + before[free], 1)
+                    key, n = np.unique(np.r_[at[free] * width + of[free + 1], at[free] * width + CLASSES + before[free]], return_counts=True)
+                    counts[key] += n.astype(np.int32)
         kept = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kept), -1)), pa.array(kept), pa.array(table[kept])], ["word", "context", "n"])
         kept = np.flatnonzero(counts)

@@ -11,6 +11,7 @@ their words up. A rare word is segmented where it occurs, by the same rules.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import struct
 from collections import Counter
@@ -30,6 +31,10 @@ SPACE = "▁"
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words whose segmentation every task holds; and the longest that the merge fold's bits can hold.
 FREQUENT_WORDS, LONGEST_FOLDED = 100_000, 60
+#: Other words that a task remembers, and rows that it encodes or decodes at a time. A worker keeps the memory that these once took.
+REMEMBERED_WORDS, ROWS = 20_000, 100
+#: Up to this length, merging in a plain list is faster than in a heap.
+SHORT_WORD = 60
 UNIGRAM, BYTE_PAIR = 1, 2
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 ENCODED = "ids array<int>"
@@ -103,7 +108,29 @@ class Model:
 
     def segment(self, word: str) -> list[int]:
         """Ids of one word; takes time in proportion to its length, up to a logarithm."""
-        return self._merged(word) if self.kind == BYTE_PAIR else self._best_path(word)
+        if self.kind == BYTE_PAIR:
+            return self._merged_in_place(word) if len(word) <= SHORT_WORD else self._merged(word)
+        return self._best_path(word)
+
+    def _merged_in_place(self, word: str) -> list[int]:
+        """As ``_merged``, in time that grows with the square of the length."""
+        parts, found, missing = list(word), self.pieces.get, (0, -math.inf)
+        scores = [found(a + b, missing)[1] for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -math.inf:
+            k = scores.index(best)
+            parts[k] += parts.pop(k + 1)
+            del scores[k]
+            if k:
+                scores[k - 1] = found(parts[k - 1] + parts[k], missing)[1]
+            if k < len(scores):
+                scores[k] = found(parts[k] + parts[k + 1], missing)[1]
+        ids = []
+        for part in parts:
+            if part in self.pieces:
+                ids.append(self.pieces[part][0])
+            else:
+                ids += self.spelled(part)
+        return ids
 
     def _merged(self, word: str) -> list[int]:
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
@@ -206,7 +233,7 @@ def segment_words(words: DataFrame, model: Model) -> DataFrame:
 
 def _marked(texts: pa.Array) -> list[str | None]:
     """Spaces as the marks that pieces use, one more in front."""
-    return pc.binary_join_element_wise(SPACE, pc.replace_substring(texts, " ", SPACE), "").to_pylist()
+    return [None if text is None else SPACE + text.replace(" ", SPACE) for text in texts.to_pylist()]
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +249,7 @@ class _Words(dict):
 
     def __init__(self, model: Model, known: dict[str, bytes]):
         super().__init__(known)
-        self.model, self.room = model, 200_000
+        self.model, self.room = model, REMEMBERED_WORDS
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.model.segment(word), np.int32).tobytes()
@@ -237,13 +264,13 @@ def _encode(model: Model, known: dict[str, bytes]) -> Callable:
         look_up = _Words(model, known).__getitem__
         for batch in batches:
             texts = batch.column("text")
-            for start in range(0, len(texts), 500):
-                some = texts.slice(start, 500)
+            for start in range(0, len(texts), ROWS):
+                some = texts.slice(start, ROWS)
                 ids = [b"" if not raw else b"".join(map(look_up, WORD.findall(text)))
                        for raw, text in zip(some.to_pylist(), _marked(some), strict=True)]
                 at = np.r_[0, np.cumsum([len(x) // 4 for x in ids])].astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(at), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=some.is_null())
-                yield pa.RecordBatch.from_arrays([*batch.slice(start, 500).columns, lists], [*batch.schema.names, "ids"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(start, ROWS).columns, lists], [*batch.schema.names, "ids"])
     return run
 
 
@@ -265,21 +292,16 @@ def encode(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def _decode(model: Model) -> Callable:
-    sizes = np.array([len(x) for x in model.decoded], np.int64)
-    first, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(model.decoded), np.uint8)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = model.decoded.__getitem__
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
                 lists = rows.column("ids")
                 ids, texts = lists.flatten().to_numpy(), []
                 at = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]
-                n = sizes[ids]
-                ends = np.r_[0, np.cumsum(n)]
-                out = data[np.arange(ends[-1]) + np.repeat(first[ids] - ends[:-1], n)].tobytes()
                 for k, missing in enumerate(lists.is_null().to_pylist()):
-                    text = out[ends[at[k]]: ends[at[k + 1]]].decode("utf-8", "replace")
+                    text = b"".join(map(piece, ids[at[k]: at[k + 1]].tolist())).decode("utf-8", "replace")
                     texts.append(None if missing else text[1:])  # without the space in front
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
     return run

@@ -2,9 +2,12 @@
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import sentencepiece
 
+from macrotide.llm import pieces
 from macrotide.llm.pieces import BYTE_PAIR, UNIGRAM, Model, decode, encode, segment_words
 
 SCHEMA = "doc_id long, text string, ids string, decoded int"
@@ -32,6 +35,25 @@ def test_ids_equal_the_library(spark, tables):
         assert rows[i]["ids"] == (None if text is None else library.encode(text)), text[:80]
 
 
+def test_long_and_short_words_merge_alike():
+    model, rng = Model.read(models()[BYTE_PAIR]), random.Random(5)
+    for _ in range(3000):
+        word = "▁" + "".join(rng.choice("aeinrstß漢😀") for _ in range(rng.randrange(pieces.SHORT_WORD)))
+        assert model._merged_in_place(word) == model._merged(word), word
+
+
+def test_a_task_needs_little_memory():
+    """Many different words, of which a task keeps few, in batches of long texts."""
+    model, rng = Model.read(models()[BYTE_PAIR]), random.Random(6)
+    texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(9)) for _ in range(200)) for _ in range(500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    decoded = [text for out in pieces._decode(model)(pieces._encode(model, {})([batch])) for text in out.column("decoded").to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert decoded == texts and most < 12 << 20
+
+
 def test_unigram_path_is_the_best_of_all():
     model = Model.read(models()[UNIGRAM])
     scores = {i: s for i, s in model.pieces.values()}

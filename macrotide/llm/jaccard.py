@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotide.llm.components import bounded_batches, components, written
@@ -30,7 +30,7 @@ from macrotide.llm.words import mix, shingles, word_hashes
 from macrotide.session import bounded_broadcast
 
 #: Coordinates of a point: groups whose counts bound the overlap of two sets.
-COORDINATES = 128
+COORDINATES = 256
 #: Size of the table of shingle frequencies; it doesn't grow with the data.
 FREQUENCY_SLOTS = 1 << 18
 #: Members compared with one first member in a task; more are dealt over several tasks.
@@ -133,20 +133,35 @@ def _describe(size: int, percent: int, frequencies: np.ndarray):
 
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair every set of a cell with the cell's first set; rows come ordered by cell and set."""
-    last_cell = first_set = last_set = None
+    last_cell = first_set = first_size = last_set = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        cell, held = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        cell, held, size = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         new = np.r_[cell[0] != last_cell, cell[1:] != cell[:-1]]
-        first = held[np.maximum.accumulate(np.where(new, np.arange(len(cell)), 0))]
+        at = np.maximum.accumulate(np.where(new, np.arange(len(cell)), 0))
+        first, of_first = held[at], size[at]
         if not new[0]:
             run = int(np.argmax(new)) if new.any() else len(new)
-            first[:run] = first_set
+            first[:run], of_first[:run] = first_set, first_size
         met = (first != held) & (new | np.r_[held[0] != last_set, held[1:] != held[:-1]])  # copies seen by several tasks count once
-        last_cell, first_set, last_set = cell[-1], first[-1], held[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(cell[met]), pa.array(first[met]), pa.array(held[met])],
-                                         ["cell", "a", "b"])
+        last_cell, first_set, first_size, last_set = cell[-1], first[-1], of_first[-1], held[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (cell, first, held, of_first, size)], ["cell", "a", "b", "n_a", "n_b"])
+
+
+def _sizes_fit(x: str, y: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough: the smaller one is all that they could share."""
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def _crowded(met: DataFrame) -> DataFrame:
+    """The cells where sets may be left that haven't met: those of three sets or more.
+
+    A passage that the same sets share makes many cells with the same members; one of them is enough.
+    """
+    members = [F.bit_xor(F.xxhash64("b", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    cells = met.groupBy("cell").agg(F.count("*").alias("n"), *members).where("n > 1")
+    return met.join(cells.groupBy("n", "members_0", "members_1").agg(F.min("cell").alias("cell")).select("cell"), "cell")
 
 
 def _within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -227,11 +242,11 @@ def _labelled(nodes: DataFrame, groups: DataFrame, name: str) -> DataFrame:
 def _strays(met: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members (cell, b, of_b) that are apart from their cell's first set, and all members by cell."""
     told = _labelled(_labelled(met, groups, "a"), groups, "b")
-    return told.where("of_a <> of_b").select("cell", F.col("b").alias("s"), F.col("of_b").alias("of_s")), \
-        told.select("cell", "b", "of_b")
+    return told.where("of_a <> of_b").select("cell", F.col("b").alias("s"), F.col("of_b").alias("of_s"), F.col("n_b").alias("n_s")), \
+        told.select("cell", "b", "of_b", "n_b")
 
 
-def _drawn(met: DataFrame, groups: DataFrame) -> DataFrame:
+def _drawn(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of each stray with a few members drawn from each of its cells.
 
     A stray of a large group nearly always has a link to one of them, so this settles most strays
@@ -239,9 +254,9 @@ def _drawn(met: DataFrame, groups: DataFrame) -> DataFrame:
     """
     strays, members = _strays(met, groups)
     drawn = members.groupBy("cell").agg(F.array(*[
-        F.min(F.struct(F.xxhash64("cell", "b", F.lit(k)).alias("h"), "b", "of_b")) for k in range(DRAWN)]).alias("drawn"))
-    pairs = strays.join(drawn, "cell").select("s", "of_s", F.explode("drawn").alias("d")).select("s", "of_s", "d.b", "d.of_b")
-    return _other_groups(pairs)
+        F.min(F.struct(F.xxhash64("cell", "b", F.lit(k)).alias("h"), "b", "of_b", "n_b")) for k in range(DRAWN)]).alias("drawn"))
+    pairs = strays.join(drawn, "cell").select("s", "of_s", "n_s", F.explode("drawn").alias("d")).select("s", "of_s", "n_s", "d.b", "d.of_b", "d.n_b")
+    return _other_groups(pairs.where(_sizes_fit("n_s", "n_b", percent)))
 
 
 class CountTree:
@@ -332,9 +347,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     known = written(texts.mapInArrow(_describe(shingle_words, percent, shingle_frequencies(texts, shingle_words)), _POINTS), "shingle-sets")
     points = known.where("cells is not null").groupBy("set_id").agg(
         F.min("text_key").alias("text_key"), F.min("n_shingles").alias("n_shingles"), F.min("counts").alias("counts"))
-    cells = known.select(F.explode("cells").alias("cell"), "set_id")
+    cells = known.select(F.explode("cells").alias("cell"), "set_id", F.col("n_shingles").cast("int").alias("n"))
     met = written(cells.repartition("cell").sortWithinPartitions("cell", "set_id").mapInArrow(
-        _meet, "cell long, a long, b long"), "cells")
+        _meet, "cell long, a long, b long, n_a int, n_b int"), "cells")
     links = _linked(met, texts, points, shingle_words, percent)
     # Each group's smallest id is worked out on sets, so a group of many documents is no group of many rows.
     sets = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -353,9 +368,10 @@ def _linked(met: DataFrame, texts: DataFrame, points: DataFrame, size: int, perc
     with all that it is still apart from. A round without candidates doesn't end the search.
     """
     none = met.sparkSession.createDataFrame([], "node long, component long")
-    rounds = (lambda groups: _within_bound(met.select("a", "b").distinct(), points, percent),
-              lambda groups: _within_bound(_drawn(met, groups), points, percent),
-              lambda groups: _apart(met, groups, points, percent))
+    crowded = written(_crowded(met), "crowded-cells")
+    rounds = (lambda groups: _within_bound(met.where(_sizes_fit("n_a", "n_b", percent)).select("a", "b").distinct(), points, percent),
+              lambda groups: _within_bound(_drawn(crowded, groups, percent), points, percent),
+              lambda groups: _apart(crowded, groups, points, percent))
     groups = none
     for candidates in rounds if not met.isEmpty() else ():
         pairs = written(candidates(groups), "pairs")

@@ -95,6 +95,13 @@ def test_texts_just_below_the_threshold_make_few_pairs(spark, monkeypatch):
     assert sum(compared) < 3 * len(rows)
 
 
+def test_only_cells_with_sets_that_have_not_met_are_searched(spark):
+    """Cell 1 has two sets, which have met; cells 2 and 3 have the same members."""
+    met = [(1, 5, 6, 9, 9), (2, 5, 6, 9, 9), (2, 5, 7, 9, 9), (3, 5, 6, 9, 9), (3, 5, 7, 9, 9), (4, 5, 6, 9, 9), (4, 5, 8, 9, 9)]
+    left = jaccard._crowded(spark.createDataFrame(met, "cell long, a long, b long, n_a int, n_b int"))
+    assert sorted((r["cell"], r["b"]) for r in left.collect()) == [(2, 6), (2, 7), (4, 6), (4, 8)]
+
+
 def test_tree_finds_all_points_within_the_bound():
     rng = np.random.default_rng(3)
     points = rng.poisson(rng.choice([1, 3, 6], (700, 1)), (700, jaccard.COORDINATES)).astype(np.int16)

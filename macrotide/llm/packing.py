@@ -41,6 +41,8 @@ KNOWN_WORDS, SLICE_BYTES = 150_000, 2 << 20
 #: and the Latin letters up to U+017F, but for the one whose lower case is two characters.
 COMMON = re.compile("[!-~\u00c0-\u012f\u0131-\u017f]+")
 SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+|[0-9]|[^a-z0-9\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+")
+#: Common words that are one piece. Lower-casing them doesn't depend on the letters around.
+LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+")
 #: Byte-level vocabularies write visible Latin-1 characters as themselves and all other bytes from U+0100 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 BYTE_LEVEL = {b: 256 + i for i, b in enumerate(_HIDDEN)}
@@ -83,18 +85,31 @@ class WordIds:
             ids.append(known)
         return b"".join(ids)
 
+    def _whole(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of letters, which are lower-cased and spelled in bytes all at once."""
+        spelled = "\n".join(words).lower().encode().decode("latin-1")
+        for byte in range(128, 256):
+            if byte in BYTE_LEVEL:
+                spelled = spelled.replace(chr(byte), chr(BYTE_LEVEL[byte]))
+        tokenize = self.tokenizer.model.tokenize
+        return (array("H", [t.id for t in tokenize(word)]).tobytes() for word in spelled.split("\n"))
+
     def _of_words(self, words: list[str]) -> list[bytes]:
         if len(self.lately) > KNOWN_WORDS:  # words that keep coming move on, others are forgotten
             self.lately, self.before = {}, self.lately
-        known, before, odd = self.lately, self.before, []
+        known, before, whole, odd = self.lately, self.before, [], []
         for word in words:
             if word not in known:
                 if word in before:
                     known[word] = before[word]
+                elif LETTERS.fullmatch(word):
+                    whole.append(word)
                 elif COMMON.fullmatch(word) and "<|" not in word:
                     known[word] = self._pieces(word)
                 else:
                     odd.append(word)
+        if whole:
+            known.update(zip(whole, self._whole(whole), strict=True))
         for k in range(0, len(odd), 1000):
             some = odd[k: k + 1000]
             for word, told in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):

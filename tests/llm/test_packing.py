@@ -27,6 +27,16 @@ def test_ids_are_the_tokenizers(spark, tables, monkeypatch):
         assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == ids_of(texts[k: k + 50])
 
 
+def test_words_of_letters_are_not_split_one_by_one(monkeypatch):
+    words, split = P.WordIds(open(FILE, encoding="utf-8").read()), []
+    pieces = words._pieces
+    monkeypatch.setattr(words, "_pieces", lambda word: (split.append(word), pieces(word))[1])
+    texts = ["Über ÀÉÎ Ÿ ſt ŉa Œuvre plain Words", "it's 4 a×b"]
+    ids, at = words.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == ids_of(texts)
+    assert sorted(split) == ["4", "a×b", "it's"]
+
+
 def check(rows, texts, window):
     """Every id in one piece, no gaps in sequences, no padding."""
     of, sequences = {}, {}

@@ -37,7 +37,7 @@ REMEMBERED_WORDS, ROWS = 20_000, 100
 SHORT_WORD = 60
 UNIGRAM, BYTE_PAIR = 1, 2
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
-ENCODED = "ids array<int>"
+ENCODED, DECODED = "ids array<int>", "decoded string"
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -274,13 +274,14 @@ def _encode(model: Model, known: dict[str, bytes]) -> Callable:
     return run
 
 
-def encode(documents: DataFrame, model: Model) -> DataFrame:
+def encode(documents: DataFrame, model: Model, decoded: bool = False) -> DataFrame:
     """Add the piece ids of column ``text`` as ``ids``; null for a null text, none for an empty one.
 
     Other columns stay, but for an existing ``ids``. With a byte-pair model the ids equal those of the SentencePiece library.
+    With ``decoded``, the ids are decoded too, as ``decode`` does, but by the same Python workers: half as many hold memory.
     """
     bounded_batches(documents.sparkSession)
-    documents = documents.drop("ids")
+    documents = documents.drop("ids", "decoded") if decoded else documents.drop("ids")
     counted = documents.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counted.where(F.length("word") <= LONGEST_FOLDED).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     # A word is a few bytes but much work, so the number of tasks doesn't go by the data's size.
@@ -288,7 +289,10 @@ def encode(documents: DataFrame, model: Model) -> DataFrame:
     table = segment_words(frequent.select("word").repartition(tasks, "word"), model).toArrow()
     known = {word: np.array(ids, np.int32).tobytes() for word, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)}
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema), ENCODED])
-    return documents.mapInArrow(_encode(model, known), schema)
+    to_ids, to_text = _encode(model, known), _decode(model)
+    if decoded:
+        return documents.mapInArrow(lambda batches: to_text(to_ids(batches)), f"{schema}, {DECODED}")
+    return documents.mapInArrow(to_ids, schema)
 
 
 def _decode(model: Model) -> Callable:
@@ -310,7 +314,7 @@ def _decode(model: Model) -> Callable:
 def decode(encoded: DataFrame, model: Model) -> DataFrame:
     """Add the text of column ``ids`` as ``decoded``, exactly as it was encoded (a mark reads as a space)."""
     encoded = encoded.drop("decoded")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema), "decoded string"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema), DECODED])
     return encoded.mapInArrow(_decode(model), schema)
 
 
@@ -321,7 +325,7 @@ def read_model(path: str) -> Model:
 
 def encode_and_check(documents: DataFrame, model: Model) -> DataFrame:
     """doc_id, ids, n_pieces, and whether decoding gives back the text."""
-    told = decode(encode(documents.select("doc_id", "text"), model), model)
+    told = encode(documents.select("doc_id", "text"), model, decoded=True)
     same = F.col("decoded").eqNullSafe(F.replace("text", F.lit(SPACE), F.lit(" ")))
     return told.select("doc_id", "ids", F.size(F.coalesce("ids", F.array().cast("array<int>"))).alias("n_pieces"), same.alias("exact"))
 

@@ -54,6 +54,14 @@ def test_a_task_needs_little_memory():
     assert decoded == texts and most < 12 << 20
 
 
+def test_checked_ids_take_one_python_worker_a_task(spark, tables):
+    model, docs = Model.read(models()[BYTE_PAIR]), spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    checked = pieces.encode_and_check(docs, model)
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    apart = decode(encode(docs, model), model).select("doc_id", "ids")
+    assert sorted(checked.where("exact").select("doc_id", "ids").collect()) == sorted(apart.collect())
+
+
 def test_unigram_path_is_the_best_of_all():
     model = Model.read(models()[UNIGRAM])
     scores = {i: s for i, s in model.pieces.values()}
